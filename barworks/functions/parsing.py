@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Textual forms accepted for payload values.
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
+# Textual forms accepted for payload values. "\z" anchors at the very end of
+# the text, so a trailing line break does not pass as part of a number.
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+DECIMAL_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 def is_plain_decimal(text: Column) -> Column:
