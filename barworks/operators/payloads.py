@@ -121,13 +121,12 @@ def _series_entries(responses: DataFrame, keep_failed: bool = False) -> DataFram
             lambda i: F.array_contains(F.slice(keys, i + 2, n), F.get(keys, i)),
         ),
     )
-    parsed = parse_payloads(responses)
-    if keep_failed:
-        generator = F.posexplode_outer(F.when(F.col("error_kind").isNull(), series))
-    else:
-        parsed = parsed.where(F.col("error_kind").isNull())
-        generator = F.posexplode(series)
-    exploded = parsed.select(
+    # Both the repeat list and the usable series are computed once per body,
+    # in a projection below the explode. The verdict is applied after the
+    # explode, on the generator's output: a filter on the parsed body itself
+    # would be pushed below the parse and evaluate the JSON parser once per
+    # reference.
+    parsed = parse_payloads(responses).select(
         "request_seq",
         "symbol",
         "fetched_at",
@@ -135,8 +134,20 @@ def _series_entries(responses: DataFrame, keep_failed: bool = False) -> DataFram
         "error_kind",
         "error",
         later_repeats.alias("_repeated_at"),
-        generator.alias("pos", "date_key", "fields"),
+        F.when(F.col("error_kind").isNull(), series).alias("_usable_series"),
+    )
+    exploded = parsed.select(
+        "request_seq",
+        "symbol",
+        "fetched_at",
+        "http_status",
+        "error_kind",
+        "error",
+        "_repeated_at",
+        F.posexplode_outer("_usable_series").alias("pos", "date_key", "fields"),
     )
+    if not keep_failed:
+        exploded = exploded.where(F.col("pos").isNotNull())
     return exploded.withColumn(
         "superseded", F.coalesce(F.array_contains("_repeated_at", F.col("pos")), F.lit(False))
     ).drop("_repeated_at")
