@@ -131,7 +131,7 @@ def incremental_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     changes = analysis_plan.incremental_changes(
         analysis_plan.read_analysis(spark, path),
         bar_store.bars(exclude_run=run.run_id),
-        spark.read.parquet(run.new_bars),
+        bar_store.run_bars(run.run_id),
     )
     changes_path = f"{folder}/changes/{run.run_id}"
     changes.write.mode("overwrite").parquet(changes_path)

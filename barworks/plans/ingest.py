@@ -7,9 +7,8 @@ finished step and every count is read from files rather than recomputed:
 2. write the quarantine of refused entries;
 3. choose the first offer of every (symbol, date), keep the keys not stored
    yet (ignoring this run's own partition, so a restart recomputes the same
-   set) and stage them;
-4. append them to the store in one write, as this run's partition;
-5. write the per-request report.
+   set) and append them to the store in one write, as this run's partition;
+4. write the per-request report, counting the bars in the run's partition.
 """
 
 from __future__ import annotations
@@ -69,7 +68,6 @@ class IngestRun:
     run_id: str
     entries: str
     quarantine: str
-    new_bars: str
     report: str
 
 
@@ -79,7 +77,6 @@ def run_paths(folder: str, run_id: str) -> IngestRun:
         run_id=run_id,
         entries=f"{base}/entries",
         quarantine=f"{base}/quarantine",
-        new_bars=f"{base}/new_bars",
         report=f"{base}/report",
     )
 
@@ -119,18 +116,14 @@ def ingest(
 
     winners = first_offers(accepted(entries))
     fresh = winners.join(store.keys(exclude_run=run_id), ["symbol", "date"], "left_anti")
-    fresh.select(*BAR_COLUMNS, "request_seq").write.mode("overwrite").parquet(paths.new_bars)
-    if stop_after == "new_bars":
-        return paths
-
-    staged = spark.read.parquet(paths.new_bars)
     start_after = max_id(store.bars(exclude_run=run_id))
-    store.write_run(staged.withColumn("id", next_ids(staged, start_after)), run_id)
+    store.write_run(fresh.withColumn("id", next_ids(fresh, start_after)), run_id)
     if stop_after == "append":
         return paths
 
-    report = assemble_report(requests, verdicts(entries), staged)
-    report.write.mode("overwrite").parquet(paths.report)
+    # The run's own store partition holds exactly the bars it added, read from files.
+    saved = store.run_bars(run_id)
+    assemble_report(requests, verdicts(entries), saved).write.mode("overwrite").parquet(paths.report)
     return paths
 
 
@@ -210,6 +203,7 @@ def ingest_all_days(
         fresh.withColumn("id", next_ids(fresh, start_after))
         .withColumn("ingest_run", F.concat(F.lit("day-"), F.col("day").cast("string")))
         .select(*STORED_BAR_COLUMNS, "request_seq", "ingest_run")
+        .repartition("ingest_run")
         .sortWithinPartitions("symbol", "date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -218,5 +212,5 @@ def ingest_all_days(
     )
     reports_path = f"{folder}/all-days/reports"
     report = assemble_report(requests, verdicts(entries), fresh).join(days, "request_seq")
-    report.write.mode("overwrite").partitionBy("day").parquet(reports_path)
+    report.repartition("day").write.mode("overwrite").partitionBy("day").parquet(reports_path)
     return spark.read.parquet(reports_path)

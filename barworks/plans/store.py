@@ -69,6 +69,10 @@ class BarStore:
             .parquet(self.path)
         )
 
+    def run_bars(self, run_id: str) -> DataFrame:
+        """The bars stored by run ``run_id``."""
+        return self.read().where(F.col(RUN_COLUMN) == F.lit(run_id))
+
     def with_sources(self) -> DataFrame:
         """Bar columns and the request that supplied each bar (null for initial bars)."""
         return self.read().select(*BAR_COLUMNS, "request_seq")

@@ -30,7 +30,6 @@ from barworks.operators.store import first_offers, max_id, next_ids
 from barworks.plans import analysis as analysis_plan
 from barworks.plans.ingest import assemble_report
 from barworks.plans.store import BarStore
-from barworks.schema import BAR_COLUMNS
 
 ARRIVAL_ORDER = ["fetched_at", "request_seq"]
 
@@ -103,13 +102,10 @@ class StreamIngest:
         )
 
         winners = first_offers(accepted(entries), ARRIVAL_ORDER)
-        fresh_path = tables.staging(run_id, "new_bars")
-        winners.join(self.store.keys(exclude_run=run_id), ["symbol", "date"], "left_anti").select(
-            *BAR_COLUMNS, "request_seq", "fetched_at"
-        ).write.mode("overwrite").parquet(fresh_path)
-        fresh = spark.read.parquet(fresh_path)
+        fresh = winners.join(self.store.keys(exclude_run=run_id), ["symbol", "date"], "left_anti")
         start_after = max_id(self.store.bars(exclude_run=run_id))
         self.store.write_run(fresh.withColumn("id", next_ids(fresh, start_after)), run_id)
+        fresh = self.store.run_bars(run_id)
 
         responses = verdicts(entries)
         (

@@ -90,7 +90,7 @@ def test_ingest_twice_and_restart_after_every_step(spark, data_root):
     keys = whole.keys().groupBy("symbol", "date").count()
     assert keys.where("count > 1").count() == 0
 
-    for step in ["entries", "quarantine", "new_bars", "append"]:
+    for step in ["entries", "quarantine", "append"]:
         resumed = BarStore.create(spark, f"{work}/stopped-{step}", bars)
         runs = f"{work}/stopped-{step}-runs"
         ingest_plan.ingest(spark, requests, responses, resumed, runs, "run-1", stop_after=step)
