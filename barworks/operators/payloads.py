@@ -4,7 +4,8 @@ The whole cleaning path is one narrow plan per response row: the body is
 parsed once with a declared schema, the daily series is exploded into one
 row per dated entry, and every entry gets a verdict. Nothing here shuffles
 except the final removal of copies of the same saved response, which runs on
-the narrow per-entry rows rather than on the raw bodies.
+the narrow per-entry rows rather than on the raw bodies. Copies are equal in
+every column, so a hash-based ``distinct`` removes them.
 """
 
 from __future__ import annotations
@@ -44,6 +45,19 @@ NON_POSITIVE_VOLUME = "non_positive_volume"
 SYMBOL_TOO_LONG = "symbol_too_long"
 
 
+def keep_rows(df: DataFrame, condition: Column) -> DataFrame:
+    """Rows of ``df`` where ``condition`` holds, with ``condition`` evaluated once per row.
+
+    A plain filter over computed columns is pushed below the projection that
+    computes them, with the expressions copied into the filter, so the parse,
+    the casts and the verdict would run twice. Selecting rows through a
+    generator keeps them in one place. Use a plain filter on stored tables,
+    where it reaches the Parquet scan.
+    """
+    row = F.struct(*[F.col(c) for c in df.columns])
+    return df.select(F.inline(F.when(condition, F.array(row))))
+
+
 def parse_payloads(responses: DataFrame) -> DataFrame:
     """Add ``payload`` (the parsed body), ``error_kind`` and ``error`` to each response.
 
@@ -183,7 +197,7 @@ def rename_fields(responses: DataFrame) -> DataFrame:
     return (
         _renamed(_series_entries(responses))
         .select("request_seq", "pos", "date_key", *VALUE_COLUMNS)
-        .dropDuplicates(["request_seq", "pos"])
+        .distinct()
     )
 
 
@@ -236,7 +250,7 @@ def cast_bars(responses: DataFrame) -> DataFrame:
     return (
         _typed(_renamed(_series_entries(responses)))
         .select("request_seq", "pos", "date", *VALUE_COLUMNS)
-        .dropDuplicates(["request_seq", "pos"])
+        .distinct()
     )
 
 
@@ -245,15 +259,17 @@ def tag_symbol(responses: DataFrame) -> DataFrame:
     return (
         _series_entries(responses)
         .select("request_seq", "pos", "symbol")
-        .dropDuplicates(["request_seq", "pos"])
+        .distinct()
     )
 
 
-def _complete(typed: DataFrame) -> DataFrame:
+def _complete(typed: DataFrame, traded: bool = False) -> DataFrame:
     condition = F.col("date").isNotNull()
     for c in VALUE_COLUMNS:
         condition = condition & F.col(c).isNotNull()
-    return typed.where(condition)
+    if traded:
+        condition = condition & (F.col("volume") > 0)
+    return keep_rows(typed, condition)
 
 
 def drop_incomplete(responses: DataFrame) -> DataFrame:
@@ -261,17 +277,16 @@ def drop_incomplete(responses: DataFrame) -> DataFrame:
     return (
         _complete(_typed(_renamed(_series_entries(responses))))
         .select("request_seq", "pos", "symbol", "date", *VALUE_COLUMNS)
-        .dropDuplicates(["request_seq", "pos"])
+        .distinct()
     )
 
 
 def positive_volume(responses: DataFrame) -> DataFrame:
     """Complete entries that traded (volume above zero); prices are not checked."""
     return (
-        _complete(_typed(_renamed(_series_entries(responses))))
-        .where(F.col("volume") > 0)
+        _complete(_typed(_renamed(_series_entries(responses))), traded=True)
         .select("request_seq", "pos", "symbol", "date", *VALUE_COLUMNS)
-        .dropDuplicates(["request_seq", "pos"])
+        .distinct()
     )
 
 
@@ -295,19 +310,31 @@ def check_bar_contract(responses: DataFrame, strict: bool = False) -> DataFrame:
     """Every series entry with its verdict: null when accepted, else the first broken rule."""
     return enforce(typed_entries(responses), strict).select(
         "request_seq", "pos", "symbol", "date_key", "reason"
-    ).dropDuplicates(["request_seq", "pos"])
+    ).distinct()
 
 
-def accepted(entries: DataFrame) -> DataFrame:
-    """Accepted bars among typed entries: request_seq, symbol, fetched_at, date and the values."""
-    return entries.where(F.col("pos").isNotNull() & F.col("reason").isNull()).select(
-        "request_seq", "symbol", "fetched_at", "date", *VALUE_COLUMNS
-    )
+def _is_accepted() -> Column:
+    return F.col("pos").isNotNull() & F.col("reason").isNull()
+
+
+def _is_refused() -> Column:
+    return F.col("reason").isNotNull() & (F.col("reason") != F.lit(SUPERSEDED))
 
 
-def refused(entries: DataFrame) -> DataFrame:
+def accepted(entries: DataFrame, computed: bool = False) -> DataFrame:
+    """Accepted bars among typed entries: request_seq, symbol, fetched_at, date and the values.
+
+    ``computed`` marks entries that are computed in the same plan rather than
+    read from a stored table.
+    """
+    kept = keep_rows(entries, _is_accepted()) if computed else entries.where(_is_accepted())
+    return kept.select("request_seq", "symbol", "fetched_at", "date", *VALUE_COLUMNS)
+
+
+def refused(entries: DataFrame, computed: bool = False) -> DataFrame:
     """Refused entries among typed entries, with raw texts and the reason."""
-    return entries.where(F.col("reason").isNotNull() & (F.col("reason") != F.lit(SUPERSEDED))).select(
+    kept = keep_rows(entries, _is_refused()) if computed else entries.where(_is_refused())
+    return kept.select(
         "request_seq",
         "symbol",
         "pos",
@@ -329,7 +356,7 @@ def accepted_entries(responses: DataFrame, strict: bool = False) -> DataFrame:
     the input of the insert-if-absent step, whose aggregation is indifferent to
     copies, so no shuffle is spent on removing them here.
     """
-    return accepted(enforce(typed_entries(responses), strict))
+    return accepted(enforce(typed_entries(responses), strict), computed=True)
 
 
 def clean_bars(responses: DataFrame, strict: bool = False) -> DataFrame:
@@ -337,15 +364,15 @@ def clean_bars(responses: DataFrame, strict: bool = False) -> DataFrame:
     return (
         accepted_entries(responses, strict)
         .select("request_seq", "symbol", "date", *VALUE_COLUMNS)
-        .dropDuplicates(["request_seq", "date"])
+        .distinct()
     )
 
 
 def rejected_entries(responses: DataFrame) -> DataFrame:
     """Entries that cleaning refuses, with raw texts and reason, copies of a response included."""
-    return refused(typed_entries(responses))
+    return refused(typed_entries(responses), computed=True)
 
 
 def rejected_rows(responses: DataFrame) -> DataFrame:
     """The quarantine: one row per refused series entry, with its raw texts and the reason."""
-    return rejected_entries(responses).dropDuplicates(["request_seq", "pos"])
+    return rejected_entries(responses).distinct()

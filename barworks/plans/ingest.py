@@ -110,7 +110,7 @@ def ingest(
     if stop_after == "entries":
         return paths
 
-    refused(entries).dropDuplicates(["request_seq", "pos"]).write.mode("overwrite").parquet(paths.quarantine)
+    refused(entries).distinct().write.mode("overwrite").parquet(paths.quarantine)
     if stop_after == "quarantine":
         return paths
 

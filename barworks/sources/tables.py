@@ -25,11 +25,15 @@ def read_responses(spark: SparkSession, path: str) -> DataFrame:
     row groups) is spread over all cores first; a large table already has
     enough splits and is left as it is.
     """
-    scan = spark.read.schema(RESPONSE_SCHEMA).parquet(path)
-    cores = spark.sparkContext.defaultParallelism
-    if scan.rdd.getNumPartitions() < cores:
-        return scan.repartition(cores)
-    return scan
+    return spread(spark.read.schema(RESPONSE_SCHEMA).parquet(path))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """``df`` over at least as many partitions as the cluster has cores."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def stream_responses(

@@ -30,6 +30,7 @@ from barworks.operators.store import first_offers, max_id, next_ids
 from barworks.plans import analysis as analysis_plan
 from barworks.plans.ingest import assemble_report
 from barworks.plans.store import BarStore
+from barworks.sources.tables import spread
 
 ARRIVAL_ORDER = ["fetched_at", "request_seq"]
 
@@ -89,11 +90,11 @@ class StreamIngest:
         run_id = batch_run_id(batch_id)
 
         entries_path = tables.staging(run_id, "entries")
-        typed_entries(batch, keep_failed=True).write.mode("overwrite").parquet(entries_path)
+        typed_entries(spread(batch), keep_failed=True).write.mode("overwrite").parquet(entries_path)
         entries = spark.read.parquet(entries_path)
         (
             refused(entries)
-            .dropDuplicates(["request_seq", "pos"])
+            .distinct()
             .withColumn("batch", F.lit(run_id))
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
