@@ -114,8 +114,11 @@ def ingest(
     if stop_after == "quarantine":
         return paths
 
-    winners = first_offers(accepted(entries))
-    fresh = winners.join(store.keys(exclude_run=run_id), ["symbol", "date"], "left_anti")
+    offers = accepted(entries)
+    winners = first_offers(offers)
+    # Offers cover recent dates; stored keys before the earliest offer cannot clash.
+    earliest = offers.agg(F.min("date")).first()[0]
+    fresh = winners.join(store.keys(exclude_run=run_id, since=earliest), ["symbol", "date"], "left_anti")
     start_after = max_id(store.bars(exclude_run=run_id))
     store.write_run(fresh.withColumn("id", next_ids(fresh, start_after)), run_id)
     if stop_after == "append":
@@ -194,7 +197,8 @@ def ingest_all_days(
     offers = accepted(entries).join(days, "request_seq")
     winners = first_offers(offers, ["day", "request_seq"])
     fresh_path = f"{folder}/all-days/new_bars"
-    winners.join(store.keys(), ["symbol", "date"], "left_anti").write.mode(
+    earliest = accepted(entries).agg(F.min("date")).first()[0]
+    winners.join(store.keys(since=earliest), ["symbol", "date"], "left_anti").write.mode(
         "overwrite"
     ).parquet(fresh_path)
     fresh = spark.read.parquet(fresh_path)

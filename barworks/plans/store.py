@@ -53,9 +53,16 @@ class BarStore:
         """The stored bars with their ids, as in the bar table."""
         return self.read(exclude_run).select(*STORED_BAR_COLUMNS)
 
-    def keys(self, exclude_run: str | None = None) -> DataFrame:
-        """The stored (symbol, date) keys; only these two columns are read."""
-        return self.read(exclude_run).select("symbol", "date")
+    def keys(self, exclude_run: str | None = None, since: object = None) -> DataFrame:
+        """The stored (symbol, date) keys; only these two columns are read.
+
+        ``since`` keeps keys dated on or after it. The filter reaches the
+        Parquet scan, so row groups holding only older bars are skipped.
+        """
+        keys = self.read(exclude_run).select("symbol", "date")
+        if since is not None:
+            keys = keys.where(F.col("date") >= F.lit(since).cast("date"))
+        return keys
 
     def write_run(self, rows: DataFrame, run_id: str) -> None:
         """Store ``rows`` as run ``run_id`` in one write, replacing an earlier attempt of that run."""

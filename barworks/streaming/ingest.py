@@ -102,8 +102,10 @@ class StreamIngest:
             .parquet(tables.quarantine)
         )
 
-        winners = first_offers(accepted(entries), ARRIVAL_ORDER)
-        fresh = winners.join(self.store.keys(exclude_run=run_id), ["symbol", "date"], "left_anti")
+        offers = accepted(entries)
+        winners = first_offers(offers, ARRIVAL_ORDER)
+        earliest = offers.agg(F.min("date")).first()[0]
+        fresh = winners.join(self.store.keys(exclude_run=run_id, since=earliest), ["symbol", "date"], "left_anti")
         start_after = max_id(self.store.bars(exclude_run=run_id))
         self.store.write_run(fresh.withColumn("id", next_ids(fresh, start_after)), run_id)
         fresh = self.store.run_bars(run_id)

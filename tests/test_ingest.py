@@ -197,3 +197,14 @@ def test_incremental_changes_upsert_to_full_recompute(spark, data_root):
     changes.write.parquet(f"{work}/changes")
     analysis_plan.merge_analysis(spark, path, f"{work}/changes", f"{work}/staging")
     assert rows_of(analysis_plan.read_analysis(spark, path).collect()) == rows_of(full.collect())
+
+
+def test_overwrite_replaces_earlier_content(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    _, _, bars = _inputs(spark, folder)
+    path = f"{run_folder(spark, 'test-overwrite')}/analysis"
+    stale = indicators.analyze(bars).withColumn("symbol", F.concat(F.col("symbol"), F.lit("-OLD")))
+    analysis_plan.write_analysis(stale, path)
+    fresh = analysis_plan.overwrite_analysis(spark, bars, path)
+    assert rows_of(fresh.collect()) == rows_of(indicators.analyze(bars).collect())
+    assert fresh.where(F.col("symbol").endswith("-OLD")).count() == 0
