@@ -24,10 +24,11 @@ MACD_SHORT = 12
 MACD_LONG = 26
 
 
-def series_window(key: str = "symbol", order: str = "date", tiebreak: str | None = None) -> WindowSpec:
+def series_window(key: str | list[str] = "symbol", order: str = "date", tiebreak: str | None = None) -> WindowSpec:
     """Rows of one symbol in date order; ``tiebreak`` orders rows that share a date."""
     order_by = [F.col(order)] + ([F.col(tiebreak)] if tiebreak else [])
-    return Window.partitionBy(key).orderBy(*order_by)
+    keys = [key] if isinstance(key, str) else key
+    return Window.partitionBy(*keys).orderBy(*order_by)
 
 
 def _mean(price: str, n: int, window: WindowSpec) -> Column:
@@ -140,6 +141,7 @@ def add_indicators(
     macd_short: int = MACD_SHORT,
     macd_long: int = MACD_LONG,
     tiebreak: str | None = None,
+    key: str | list[str] = "symbol",
 ) -> DataFrame:
     """Every indicator, with output names that follow the periods.
 
@@ -147,7 +149,7 @@ def add_indicators(
     bar columns, the second the RSI, which reads the daily return. Both use
     the same window, so the plan has one exchange and one sort.
     """
-    w = series_window(tiebreak=tiebreak)
+    w = series_window(key, tiebreak=tiebreak)
     first = bars.withColumns(
         {
             f"sma_{short}": sma(short, window=w),
@@ -170,6 +172,69 @@ def add_indicators(
     )
 
 
+def reach(short: int, long: int, rsi_period: int, macd_short: int, macd_long: int) -> int:
+    """How many rows before the current one the widest frame reads.
+
+    A mean of ``n`` rows reads ``n - 1`` earlier rows; the RSI reads the
+    returns of ``rsi_period`` earlier rows, and each return one more close.
+    """
+    return max(max(short, long, macd_short, macd_long) - 1, rsi_period + 1)
+
+
+def with_halo(bars: DataFrame, span_days: int, halo: int, tiebreak: str | None = None) -> DataFrame:
+    """Cut each symbol's history into spans of ``span_days`` days, each carrying the ``halo`` rows before it.
+
+    Adds ``_span`` (the span number) and ``_halo`` (true for a carried row).
+    Windows partitioned by symbol and span then see, for every own row, the
+    same earlier rows as over the whole history, while a long history is
+    spread over many tasks. The carried rows are the newest ``halo`` rows of
+    the previous ``halo`` non-empty spans (each holds at least one row), found
+    with per-span top-k limits, so no step gathers a whole history.
+    """
+    order = [F.desc("date")] + ([F.desc(tiebreak)] if tiebreak else [])
+    spanned = bars.withColumn("_span", F.floor(F.unix_date("date") / span_days))
+    newest = Window.partitionBy("symbol", "_span").orderBy(*order)
+    row = F.struct(*[F.col(c) for c in bars.columns])
+    tails = (
+        spanned.withColumn("_rank", F.row_number().over(newest))
+        .where(F.col("_rank") <= halo)
+        .groupBy("symbol", "_span")
+        .agg(F.collect_list(F.struct(F.col("date"), *([F.col(tiebreak)] if tiebreak else []), row.alias("bar"))).alias("_tail"))
+    )
+    earlier = Window.partitionBy("symbol").orderBy("_span").rowsBetween(-halo, -1)
+    carried = tails.select(
+        "symbol",
+        "_span",
+        F.slice(F.sort_array(F.flatten(F.collect_list("_tail").over(earlier)), asc=False), 1, halo).alias("_carry"),
+    )
+    halo_rows = carried.select("_span", F.explode("_carry").alias("c")).select("c.bar.*", "_span")
+    return spanned.withColumn("_halo", F.lit(False)).unionByName(halo_rows.withColumn("_halo", F.lit(True)))
+
+
+def add_indicators_spread(
+    bars: DataFrame,
+    span_days: int = 366,
+    short: int = SHORT_AVERAGE,
+    long: int = LONG_AVERAGE,
+    rsi_period: int = RSI_PERIOD,
+    macd_short: int = MACD_SHORT,
+    macd_long: int = MACD_LONG,
+    tiebreak: str | None = None,
+) -> DataFrame:
+    """``add_indicators`` with each history split into date spans of ``span_days``.
+
+    For histories too long for one task (intraday bars, or a symbol holding a
+    large share of all rows). The results equal ``add_indicators``; the price
+    is two small extra shuffles and the carried rows.
+    """
+    halo = reach(short, long, rsi_period, macd_short, macd_long)
+    spread = with_halo(bars, span_days, halo, tiebreak)
+    computed = add_indicators(
+        spread, short, long, rsi_period, macd_short, macd_long, tiebreak=tiebreak, key=["symbol", "_span"]
+    )
+    return computed.where(~F.col("_halo")).drop("_span", "_halo")
+
+
 def analysis_columns(indicators: DataFrame) -> DataFrame:
     """The analysis table's 14 columns in their fixed order; the row id and helpers are dropped."""
     return indicators.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in ANALYSIS_SCHEMA.fields])
@@ -188,6 +253,7 @@ def analyze(bars: DataFrame) -> DataFrame:
 __all__ = [
     "ANALYSIS_COLUMNS",
     "add_indicators",
+    "add_indicators_spread",
     "analysis_columns",
     "analyze",
     "daily_range",

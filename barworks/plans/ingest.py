@@ -14,7 +14,6 @@ finished step and every count is read from files rather than recomputed:
 from __future__ import annotations
 
 from dataclasses import dataclass
-from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +28,7 @@ from barworks.operators.payloads import (
 )
 from barworks.operators.store import first_offers, max_id, new_bars, next_ids
 from barworks.plans.store import BarStore
-from barworks.schema import BAR_COLUMNS, STORED_BAR_COLUMNS
+from barworks.schema import STORED_BAR_COLUMNS
 
 
 def assemble_report(requests: DataFrame, verdict: DataFrame, saved: DataFrame) -> DataFrame:
@@ -88,7 +87,6 @@ def ingest(
     store: BarStore,
     folder: str,
     run_id: str,
-    run_time: datetime | None = None,
     strict: bool = False,
     stop_after: str | None = None,
 ) -> IngestRun:
@@ -185,9 +183,9 @@ def ingest_all_days(
 
     A new key goes to the earliest day that offers it and, within that day,
     to the smallest request number, which is exactly what day-by-day runs
-    store. Each day's bars go to that day's store partition and each day's
-    report to its own report partition, all in one write each. Returns the
-    per-day report as read back.
+    store. Each day's bars go to that day's store partition, in one write, and
+    the reports of all days go to one table with a ``day`` column. Returns
+    the per-day report as read back.
     """
     days = requests.select("request_seq", utc_day("requested_at").alias("day"))
     entries_path = f"{folder}/all-days/entries"
@@ -214,7 +212,11 @@ def ingest_all_days(
         .partitionBy("ingest_run")
         .parquet(store.path)
     )
+    # One table holds the report of every day, sorted by day so that reading
+    # one day's report skips the row groups of the others.
     reports_path = f"{folder}/all-days/reports"
     report = assemble_report(requests, verdicts(entries), fresh).join(days, "request_seq")
-    report.repartition("day").write.mode("overwrite").partitionBy("day").parquet(reports_path)
+    report.repartitionByRange("day").sortWithinPartitions("day", "request_seq").write.mode("overwrite").parquet(
+        reports_path
+    )
     return spark.read.parquet(reports_path)

@@ -91,3 +91,17 @@ def test_symbols_do_not_affect_each_other(spark):
     assert alone == together
     rsis = [r.rsi_14 for r in indicators.analyze(a.unionByName(b)).collect()]
     assert all(0 <= v <= 100 for v in rsis)
+
+
+def test_spread_windows_equal_whole_history(spark, data_root):
+    from barworks.sources.tables import scan_table
+
+    bars = scan_table(spark, f"{data_root}/sf0.1/price_bars.parquet")
+    whole = indicators.add_indicators(bars, tiebreak="id")
+    for span in (7, 30, 366):
+        spread = indicators.add_indicators_spread(bars, span_days=span, tiebreak="id")
+        assert sorted(spread.collect()) == sorted(whole.collect()), span
+    custom = dict(short=10, long=50, rsi_period=7, macd_short=5, macd_long=35)
+    assert sorted(indicators.add_indicators_spread(bars, span_days=20, tiebreak="id", **custom).collect()) == sorted(
+        indicators.add_indicators(bars, tiebreak="id", **custom).collect()
+    )
