@@ -187,6 +187,11 @@ def scan_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_symbol(spark, tables.table_path(data_dir, tables.BARS), SCAN_SYMBOL)
 
 
+def history_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trading days missing inside each symbol's stored history."""
+    return quality.history_gaps(tables.bars(spark, data_dir))
+
+
 def check_stored_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored bars that break the bar contract, with the reason."""
     return quality.check_stored_bars(tables.bars(spark, data_dir))

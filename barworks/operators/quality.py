@@ -11,6 +11,22 @@ from barworks.schema import MAX_SYMBOL_LENGTH
 PRICE_LIMIT = 1_000_000
 
 
+def history_gaps(bars: DataFrame) -> DataFrame:
+    """Trading days missing inside each symbol's stored history: symbol, date.
+
+    The calendar is every date on which any symbol has a bar. A gap is a
+    calendar date between a symbol's first and last bar without a bar of
+    its own. The calendar holds one row per trading day, a size set by the
+    time span and not by the number of symbols, so it is broadcast.
+    """
+    calendar = bars.select("date").distinct()
+    spans = bars.groupBy("symbol").agg(F.min("date").alias("_first"), F.max("date").alias("_last"))
+    expected = spans.join(
+        F.broadcast(calendar), (calendar["date"] >= spans["_first"]) & (calendar["date"] <= spans["_last"])
+    ).select("symbol", "date")
+    return expected.join(bars.select("symbol", "date"), ["symbol", "date"], "left_anti")
+
+
 def row_count(df: DataFrame) -> DataFrame:
     """One row: ``n``, the number of rows, and ``is_empty``."""
     return df.agg(F.count(F.lit(1)).alias("n")).withColumn("is_empty", F.col("n") == 0)
