@@ -27,6 +27,15 @@ STORE_SCHEMA = T.StructType(
 STORE_COLUMNS = [f.name for f in STORE_SCHEMA.fields]
 
 
+def reset_tables(spark: SparkSession, store_path: str, analysis_path: str) -> None:
+    """Replace the bar store and the analysis table with empty tables of their declared types."""
+    from barworks.plans.analysis import write_analysis
+    from barworks.schema import ANALYSIS_SCHEMA
+
+    BarStore(spark, store_path).write_empty()
+    write_analysis(spark.createDataFrame([], ANALYSIS_SCHEMA), analysis_path)
+
+
 class BarStore:
     """A bar table at ``path`` that only ever receives new keys."""
 
@@ -42,6 +51,11 @@ class BarStore:
         store.write_run(initial, INITIAL_RUN)
         return store
 
+    def write_empty(self) -> None:
+        """Make the store hold no bars at all: every run partition is replaced by nothing."""
+        empty = self.spark.createDataFrame([], STORE_SCHEMA)
+        empty.write.mode("overwrite").partitionBy(RUN_COLUMN).parquet(self.path)
+
     def read(self, exclude_run: str | None = None) -> DataFrame:
         """All stored rows with their source request and run; optionally without one run."""
         rows = self.spark.read.schema(STORE_SCHEMA).parquet(self.path)

@@ -208,3 +208,18 @@ def test_overwrite_replaces_earlier_content(spark, data_root):
     fresh = analysis_plan.overwrite_analysis(spark, bars, path)
     assert rows_of(fresh.collect()) == rows_of(indicators.analyze(bars).collect())
     assert fresh.where(F.col("symbol").endswith("-OLD")).count() == 0
+
+
+def test_reset_tables_leaves_empty_typed_tables(spark, data_root):
+    from barworks.plans.store import STORE_SCHEMA, reset_tables
+
+    folder = f"{data_root}/sf0.001"
+    _, _, bars = _inputs(spark, folder)
+    work = run_folder(spark, "test-reset")
+    bar_store = BarStore.create(spark, f"{work}/store", bars)
+    analysis_plan.overwrite_analysis(spark, bar_store.bars(), f"{work}/analysis")
+    reset_tables(spark, f"{work}/store", f"{work}/analysis")
+    assert bar_store.read().count() == 0
+    assert [(f.name, f.dataType) for f in bar_store.read().schema] == [(f.name, f.dataType) for f in STORE_SCHEMA]
+    analysis = analysis_plan.read_analysis(spark, f"{work}/analysis")
+    assert analysis.count() == 0 and analysis.columns[-1] == "macd"
