@@ -1,3 +1,4 @@
-WITH {{bar_analysis}}
+WITH analysis_source AS (SELECT * FROM price_bars),
+{{bar_analysis}}
 SELECT symbol, date, open, high, low, close, volume, sma_5, sma_20, daily_return, daily_range, signal, rsi_14, macd
 FROM analysis

@@ -1,4 +1,4 @@
--- Indicators of every stored bar in exact integer arithmetic.
+-- Indicators of every bar of analysis_source in exact integer arithmetic.
 -- rd(a, b) = sign(a) * ((2 * |a| + b) // (2 * b)) divides and rounds half away from zero.
 analysis_frames AS (
     SELECT
@@ -13,7 +13,7 @@ analysis_frames AS (
         sum(CAST(close * 10000 AS HUGEINT)) OVER (w ROWS BETWEEN 25 PRECEDING AND CURRENT ROW) AS s26,
         count(*) OVER (w ROWS BETWEEN 25 PRECEDING AND CURRENT ROW) AS c26,
         lag(CAST(close * 10000 AS HUGEINT)) OVER w AS pk
-    FROM price_bars
+    FROM analysis_source
     WINDOW w AS (PARTITION BY symbol ORDER BY date, id)
 ),
 analysis_means AS (

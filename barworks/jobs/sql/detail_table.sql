@@ -1,4 +1,5 @@
-WITH {{bar_analysis}}
+WITH analysis_source AS (SELECT * FROM price_bars),
+{{bar_analysis}}
 SELECT date, close, sma_5, sma_20, daily_return, daily_range, signal, volume,
        CAST(row_number() OVER (ORDER BY date DESC, close DESC) - 1 AS INTEGER) AS position
 FROM analysis

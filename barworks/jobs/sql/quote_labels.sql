@@ -1,4 +1,5 @@
-WITH {{bar_analysis}},
+WITH analysis_source AS (SELECT * FROM price_bars),
+{{bar_analysis}},
 cents AS (
     SELECT symbol, date, ret_i,
            sign(CAST(close * 10000 AS HUGEINT)) * ((2 * abs(CAST(close * 10000 AS HUGEINT)) + 100) // 200) AS c2,

@@ -1,4 +1,5 @@
-WITH {{bar_analysis}}
+WITH analysis_source AS (SELECT * FROM price_bars),
+{{bar_analysis}}
 SELECT symbol, date, signal,
        CASE signal WHEN 'BUY' THEN '🟢' WHEN 'SELL' THEN '🔴' ELSE '🟡' END AS marker
 FROM analysis
