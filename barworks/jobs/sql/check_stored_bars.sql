@@ -1,7 +1,7 @@
 WITH keyed AS (
     SELECT *, count(*) OVER (PARTITION BY symbol, date) AS n FROM price_bars
 ),
-judged AS (
+checked AS (
     SELECT id, symbol, date,
         CASE WHEN id IS NULL OR symbol IS NULL OR date IS NULL OR open IS NULL OR high IS NULL
                   OR low IS NULL OR close IS NULL OR volume IS NULL THEN 'null_field'
@@ -12,4 +12,4 @@ judged AS (
         END AS reason
     FROM keyed
 )
-SELECT id, symbol, date, reason FROM judged WHERE reason IS NOT NULL
+SELECT id, symbol, date, reason FROM checked WHERE reason IS NOT NULL

@@ -6,7 +6,7 @@ parsed AS (
         CASE WHEN body IS NOT NULL AND json_valid(body) AND json_type(body) = 'OBJECT' THEN json_keys(body) END AS top_keys
     FROM distinct_responses
 ),
-judged AS (
+classified AS (
     SELECT request_seq, symbol, http_status,
         CASE WHEN http_status <> 200 THEN 'http'
              WHEN top_keys IS NULL THEN 'invalid_json'
@@ -26,4 +26,4 @@ SELECT request_seq, symbol, http_status, error_kind,
         WHEN 'invalid_json' THEN CASE WHEN body IS NULL THEN 'empty body' ELSE 'body is not a JSON object' END
         WHEN 'no_series' THEN 'no ''Time Series (Daily)'' entries in the body'
     END AS error
-FROM judged
+FROM classified
