@@ -4,7 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barworks.llm import kd_shards, quality_rules, shingle_join
+from barworks.llm import (
+    benchmark_leaks,
+    kd_shards,
+    page_text,
+    quality_rules,
+    quality_votes,
+    shingle_join,
+    toxicity,
+)
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -24,3 +32,23 @@ def shard_documents(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its near-duplicate component: links at 90 % of shared 3-word shingles."""
     return shingle_join.similar_documents(read(spark, folder, "documents"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """A quality score for every document, by vote of the most similar labelled documents."""
+    return quality_votes.quality_scores(read(spark, folder, "documents"), read(spark, folder, "labels"))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The expected toxic severity of every document."""
+    return toxicity.severity_scores(read(spark, folder, "documents"), read(spark, folder, "labels"))
+
+
+def main_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The article text of every web page."""
+    return page_text.main_text(read(spark, folder, "pages"))
+
+
+def leaked_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark items found in training documents, with the documents that hold them."""
+    return benchmark_leaks.leaked_items(read(spark, folder, "documents"), read(spark, folder, "benchmark"))

@@ -18,10 +18,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 BLOCK_BYTES = 1 << 20
+BLOCK_ROWS = 2000
 SEPARATORS = b" \t\n\v\f\r"
 
 _IS_SEPARATOR = np.zeros(256, bool)
 _IS_SEPARATOR[list(SEPARATORS)] = True
+#: White space, ASCII digits and punctuation: what is left are runs of letters.
+NOT_LETTERS = np.array([b < 128 and not chr(b).isalpha() for b in range(256)])
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
 _KEEP_BYTES = np.array([(1 << (8 * n)) - 1 for n in range(9)], np.uint64)
@@ -45,9 +48,9 @@ class TextBlock:
     of the words, and ``first`` the index of each row's first word.
     """
 
-    def __init__(self, data: np.ndarray, bounds: np.ndarray):
+    def __init__(self, data: np.ndarray, bounds: np.ndarray, separators: np.ndarray = _IS_SEPARATOR):
         self.data, self.bounds = data, bounds
-        separator = _IS_SEPARATOR[data]
+        separator = separators[data]
         opens, closes = np.ones(len(data), bool), np.ones(len(data), bool)
         opens[1:], closes[:-1] = separator[:-1], separator[1:]
         inner = bounds[(bounds > 0) & (bounds < len(data))]
@@ -77,12 +80,13 @@ class TextBlock:
             counts[filled] = np.add.reduceat(flags, self.bounds[:-1][filled], dtype=np.int64)
         return counts
 
-    def word_hashes(self, lower: bool = False) -> np.ndarray:
-        """A 64-bit hash of each word; ``lower`` reads A to Z as a to z."""
+    def word_hashes(self, lower: bool = False, prefix: int | None = None) -> np.ndarray:
+        """A 64-bit hash of each word, or of its first ``prefix`` bytes; ``lower`` reads A to Z as a to z."""
         padded = np.zeros(len(self.data) + 8, np.uint8)
         padded[:-8] = _LOWER[self.data] if lower else self.data
         eights = np.ndarray((len(self.data) + 1,), "<u8", padded, strides=(1,))
         left = self.ends - self.starts
+        left = left if prefix is None else np.minimum(left, prefix)
         hashes = mix(eights[self.starts] & _KEEP_BYTES[np.minimum(left, 8)] ^ left.astype(np.uint64) << np.uint64(56))
         todo, at = np.flatnonzero(left > 8), 8
         while len(todo):
@@ -101,10 +105,13 @@ class TextBlock:
         return joined, starts
 
 
-def text_blocks(batch: pa.RecordBatch, column: str = "text") -> Iterator[tuple[pa.RecordBatch, TextBlock]]:
+def text_blocks(
+    batch: pa.RecordBatch, column: str = "text", separators: np.ndarray = _IS_SEPARATOR
+) -> Iterator[tuple[pa.RecordBatch, TextBlock]]:
     """Slices of ``batch`` with the words of their texts. A null text counts as empty.
 
     ``column`` names a text column, or with a dot a field of a struct column.
+    ``separators`` flags the bytes between words.
     """
     outer, _, field = column.partition(".")
     texts = batch.column(batch.schema.get_field_index(outer))
@@ -115,8 +122,9 @@ def text_blocks(batch: pa.RecordBatch, column: str = "text") -> Iterator[tuple[p
     row = 0
     while row < len(texts):
         end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + BLOCK_BYTES, "right")) - 1)
+        end = min(end, row + BLOCK_ROWS)
         low, high = offsets[row], offsets[end]
-        yield batch.slice(row, end - row), TextBlock(data[low:high], offsets[row : end + 1] - low)
+        yield batch.slice(row, end - row), TextBlock(data[low:high], offsets[row : end + 1] - low, separators)
         row = end
 
 
