@@ -26,7 +26,7 @@ THRESHOLD = 0.6
 OVERLAP = 0.6
 #: What the most common terms may add to a score and still be left out of the first bound.
 COMMON_SHARE = 0.25
-ITEMS_PER_BLOCK = 8
+ITEMS_PER_BLOCK = 2
 #: Items of one broadcast index. A larger benchmark is searched in several passes.
 ITEMS_PER_INDEX = 20_000
 
@@ -37,10 +37,10 @@ class ItemIndex:
     """Postings, impacts and their block maxima of some benchmark items."""
 
     def __init__(self, ids: list, texts: list[str | None]):
-        data = [(text or "").encode() for text in texts]
+        data = [(text or "").lower().encode() for text in texts]
         bounds = np.cumsum([0, *map(len, data)])
         block = TextBlock(np.frombuffer(b"".join(data), np.uint8), bounds, NOT_LETTERS)
-        hashes = block.word_hashes(lower=True)
+        hashes = block.word_hashes()
         self.ids, lengths = ids, np.maximum(block.word_counts, 1)
         self.window = int(max(lengths, default=1))
         self.terms, term = np.unique(hashes, return_inverse=True)
@@ -91,7 +91,7 @@ class ItemIndex:
         """Row, item, score, question overlap and answer overlap of every leak in the texts."""
         if not len(self.terms) or not len(block.starts):
             return
-        hashes = block.word_hashes(lower=True)
+        hashes = block.word_hashes()
         terms = self.terms_of(hashes)
         gain = np.concatenate([[0.0], np.cumsum(np.where(terms >= 0, self.bound[terms], 0))])
         # passages of two windows, one window apart, so that each item fits into one of them
@@ -99,7 +99,8 @@ class ItemIndex:
         row = np.repeat(np.arange(len(block)), counts)
         low = block.first[row] + self.window * (np.arange(len(row)) - np.repeat(np.cumsum(counts) - counts, counts))
         high = np.minimum(low + 2 * self.window, block.first[row + 1])
-        for p in np.flatnonzero(gain[high] - gain[low] >= THRESHOLD - COMMON_SHARE - 1e-9).tolist():
+        near = np.flatnonzero(gain[high] - gain[low] >= THRESHOLD - COMMON_SHARE - 1e-9)
+        for p in near[self._near_some_items(terms, low[near], high[near])].tolist():
             own = np.unique(terms[low[p] : high[p]])
             for item, score in self._score(own[own >= 0]):
                 triples = block_triples(hashes[low[p] : high[p]])
@@ -107,6 +108,19 @@ class ItemIndex:
                 if min(question, answer) >= OVERLAP:
                     yield int(row[p]), item, score, question, answer
 
+    def _near_some_items(self, terms: np.ndarray, low: np.ndarray, high: np.ndarray) -> np.ndarray:
+        """Which passages can reach the threshold in some block of items, by the block's largest impacts."""
+        passage, words = _expand(low, high - low)
+        term = terms[words]
+        rarer = (term >= 0) & (self.bound[term] > 0)
+        once = np.unique(passage[rarer] * len(self.terms) + term[rarer])
+        passage, term = once // len(self.terms), once % len(self.terms)
+        of, postings = _expand(self.group_first[term], self.group_first[term + 1] - self.group_first[term])
+        groups = len(self.ids) // ITEMS_PER_BLOCK + 1
+        keys, of_key = np.unique(passage[of] * groups + self.group[postings], return_inverse=True)
+        most = np.bincount(of_key, weights=self.group_most[postings], minlength=len(keys))
+        return np.unique(keys[most >= THRESHOLD - COMMON_SHARE - 1e-9] // groups)
+
     def _score(self, terms: np.ndarray) -> list[tuple[int, float]]:
         """Items that reach the threshold with these terms, and their scores."""
         spans = [slice(a, b) for a, b in zip(self.group_first[terms].tolist(), self.group_first[terms + 1].tolist())]
@@ -130,6 +144,13 @@ class ItemIndex:
         return tuple(float(part.mean()) if len(part) else 1.0 for part in (own[:cut], own[cut:]))
 
 
+def _expand(starts: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The members of many ranges in one array, after the range that each belongs to."""
+    ends = np.cumsum(counts)
+    of = np.repeat(np.arange(len(counts)), counts)
+    return of, np.arange(len(of)) + (starts - ends + counts)[of]
+
+
 def block_triples(hashes: np.ndarray) -> np.ndarray:
     """The hashes of all word triples of one passage, as ``TextBlock.shingles`` makes them."""
     passage = TextBlock.__new__(TextBlock)
@@ -172,7 +193,7 @@ def leaked_items(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
                             names=["doc_id", "item_id", "score", "question_overlap", "answer_overlap"],
                         )
 
-        found = found.union(documents.select("doc_id", "text").mapInArrow(search, schema))
+        found = found.union(documents.select("doc_id", F.lower("text").alias("text")).mapInArrow(search, schema))
     best = F.max(F.struct("score", "question_overlap", "answer_overlap")).alias("best")
     return found.groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", "best.*")
 
@@ -180,13 +201,13 @@ def leaked_items(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 def drop_leaked(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents without any leaked item, columns as they were. No row is shuffled."""
     schema = documents.schema
-    packed = documents.select(F.struct("*").alias("row"))
+    packed = documents.select(F.struct("*").alias("row"), F.lower("text").alias("lowered"))
     for index in item_indexes(benchmark):
         shared = documents.sparkSession.sparkContext.broadcast(index)
 
         def clean(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for part, block in text_blocks(batch, "row.text", NOT_LETTERS):
+                for part, block in text_blocks(batch, "lowered", NOT_LETTERS):
                     keep = np.ones(len(block), bool)
                     keep[[hit[0] for hit in shared.value.hits(block)]] = False
                     yield part.filter(pa.array(keep))

@@ -8,9 +8,11 @@ from barworks.llm import (
     benchmark_leaks,
     kd_shards,
     page_text,
+    piece_transducer,
     quality_rules,
     quality_votes,
     shingle_join,
+    token_grammar,
     toxicity,
 )
 
@@ -52,3 +54,13 @@ def main_text(spark: SparkSession, folder: str) -> DataFrame:
 def leaked_items(spark: SparkSession, folder: str) -> DataFrame:
     """Benchmark items found in training documents, with the documents that hold them."""
     return benchmark_leaks.leaked_items(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+
+
+def token_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's place, length and checksum in the compressed token files of the corpus."""
+    return token_grammar.token_index(read(spark, folder, "documents"))
+
+
+def piece_encoding(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as the ids of its cheapest segmentation into SentencePiece pieces."""
+    return piece_transducer.encode_documents(read(spark, folder, "documents"))

@@ -24,7 +24,7 @@ def with_total_before(df: DataFrame, group: list[str], order: list[str], value:
     The rows are range-partitioned by group and order. The sums of whole
     partitions give each partition its offset, and only the rows of one
     partition are summed one by one. ``order`` should tell rows apart; equal rows
-    take any order. Group columns must not be null.
+    take any order. Group columns must not be null; without any, all rows are one group.
     """
     spark = df.sparkSession
     value_name, part = f"{name}_value", f"{name}_part"

@@ -32,9 +32,9 @@ PREFIX_BYTES = 5
 def text_terms(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
     """The terms of all texts as 64-bit hashes, and the row of each."""
     rows = block.word_rows()
-    starts = block.word_hashes(lower=True, prefix=PREFIX_BYTES)
+    starts = block.word_hashes(prefix=PREFIX_BYTES)
     long = block.ends - block.starts > PREFIX_BYTES
-    terms = np.concatenate([block.word_hashes(lower=True), mix(starts[long] + np.uint64(1))])
+    terms = np.concatenate([block.word_hashes(), mix(starts[long] + np.uint64(1))])
     return terms, np.concatenate([rows, rows[long]])
 
 
@@ -95,7 +95,7 @@ def fit_severity(sample: DataFrame) -> SeverityModel:
                 own = [np.unique(found[rows == k]).tobytes() for k in range(len(block))]
                 yield pa.RecordBatch.from_arrays([part.column(0), pa.array(own, pa.binary())], names=["label", "terms"])
 
-    rows = sample.select("label", "text").mapInArrow(terms, "label int, terms binary").toArrow()
+    rows = sample.select("label", F.lower("text").alias("text")).mapInArrow(terms, "label int, terms binary").toArrow()
     own = [np.frombuffer(t.as_py(), np.uint64) for t in rows["terms"]]
     flat = np.concatenate(own) if own else np.zeros(0, np.uint64)
     return SeverityModel(flat, np.repeat(np.arange(len(own)), [len(t) for t in own]), rows["label"].to_numpy())
@@ -118,5 +118,5 @@ def severity_scores(documents: DataFrame, labels: DataFrame) -> DataFrame:
                 )
 
     id_type = documents.schema["doc_id"].dataType.simpleString()
-    scored = documents.select("doc_id", "text").mapInArrow(score, f"doc_id {id_type}, severity double, probability double")
+    scored = documents.select("doc_id", F.lower("text").alias("text")).mapInArrow(score, f"doc_id {id_type}, severity double, probability double")
     return scored.withColumn("toxic", F.col("probability") >= 0.5)
