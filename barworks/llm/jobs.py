@@ -11,6 +11,7 @@ from barworks.llm import (
     piece_transducer,
     quality_rules,
     quality_votes,
+    repeated_spans,
     shingle_join,
     token_grammar,
     toxicity,
@@ -64,3 +65,8 @@ def token_index(spark: SparkSession, folder: str) -> DataFrame:
 def piece_encoding(spark: SparkSession, folder: str) -> DataFrame:
     """Every document as the ids of its cheapest segmentation into SentencePiece pieces."""
     return piece_transducer.encode_documents(read(spark, folder, "documents"))
+
+
+def removal_report(spark: SparkSession, folder: str) -> DataFrame:
+    """What remains of every document once strings of 400 bytes that occur twice are gone."""
+    return repeated_spans.removal_report(read(spark, folder, "documents"))

@@ -220,7 +220,7 @@ def similar_links(sets: DataFrame, threshold: Fraction) -> DataFrame:
     keys = ["cluster", "leaf", "other"]
 
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in _runs(batches, keys):
+        for group in key_runs(batches, keys):
             found = list(link_sets(
                 group["node"].to_numpy(), [np.frombuffer(s.as_py(), np.uint64) for s in group["shingles"]],
                 np.array(group["counts"].to_pylist()), group["second"].to_numpy(), threshold,
@@ -231,7 +231,7 @@ def similar_links(sets: DataFrame, threshold: Fraction) -> DataFrame:
     return rows.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(links, "a long, b long")
 
 
-def _runs(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
+def key_runs(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
     """Consecutive rows with equal keys, also across batches."""
     held: list[pa.RecordBatch] = []
     last = None
