@@ -28,7 +28,7 @@ from barworks.storage import run_folder
 
 #: The id that ends each document.
 END_ID = 2
-ROUNDS, PAIRS_PER_ROUND, LEAST_TIMES = 6, 256, 8
+ROUNDS, PAIRS_PER_ROUND, LEAST_TIMES = 4, 256, 8
 
 SHARD_SCHEMA = (
     "part int, shard int, base int, doc_ids array<{id_type}>, places array<int>, rules binary, rule_lengths binary, symbols binary"
@@ -100,8 +100,8 @@ def compress(ids: np.ndarray, ends: np.ndarray, base: int) -> tuple[np.ndarray,
         inside = np.ones(len(symbols) - 1, bool)
         inside[places[places < len(symbols)] - 1] = False
         keys = symbols[:-1] << 32 | symbols[1:]
-        slots = (keys * -7046029254386353131 >> 44) & 0xFFFFF
-        times = np.bincount(slots[inside], minlength=1 << 20)
+        slots = (keys * -7046029254386353131 >> 48) & 0xFFFF
+        times = np.bincount(slots[inside], minlength=1 << 16)
         limit = max(LEAST_TIMES, int(np.partition(times, -PAIRS_PER_ROUND)[-PAIRS_PER_ROUND]))
         near = np.flatnonzero(inside & (times[slots] >= limit))
         pairs, which, count = np.unique(keys[near], return_inverse=True, return_counts=True)
