@@ -95,7 +95,7 @@ def history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
     """The analysis rows of the default symbol, the smallest one."""
-    return reports.filter_symbol(_analysis(spark, data_dir))
+    return _default_selection(spark, data_dir)
 
 
 def filter_dates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,7 +104,8 @@ def filter_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _default_selection(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.selection(_analysis(spark, data_dir))
+    """The analysis of the default symbol. Its bars are picked first, so no other history is analysed."""
+    return indicators.analyze(reports.filter_symbol(tables.bars(spark, data_dir)))
 
 
 def detail_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,7 +134,7 @@ def close_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def close_comparison_wide(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Closes pivoted to one row per date and one column per symbol."""
+    """One row per date with the closes of all symbols."""
     return reports.close_comparison_wide(tables.bars(spark, data_dir))
 
 

@@ -18,7 +18,10 @@ def run_stream(spark: SparkSession, data_dir: str, keep_analysis: bool) -> Strea
     store = BarStore.create(spark, f"{folder}/price_bars", tables.bars(spark, data_dir))
     job = StreamIngest(spark, store, StreamTables(folder), keep_analysis=keep_analysis)
     job.start_tables()
-    source = stream_responses(spark, data_dir, glob=f"{tables.RESPONSES}.parquet")
+    # A stream refuses the plain path of a single file. As a pattern, the same path
+    # takes the table in either form: one file, or a folder that more files arrive in.
+    path = tables.table_path(data_dir, tables.RESPONSES)
+    source = stream_responses(spark, f"{path[:-1]}[{path[-1]}]")
     job.run(source).awaitTermination()
     return job
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from barworks.functions.parsing import (
     is_nan_text,
@@ -22,15 +23,17 @@ from barworks.functions.parsing import (
     whole_number,
 )
 from barworks.schema import (
-    CORRUPT_COLUMN,
     ERROR_MESSAGE_KEY,
+    FIELDS_TYPE,
     INFORMATION_KEY,
+    LOOSE_SERIES_SCHEMA,
     MAX_SYMBOL_LENGTH,
     PAYLOAD_SCHEMA,
     SERIES_FIELDS,
     SERIES_KEY,
 )
 
+STRICT = {"allowSingleQuotes": "false"}
 PRICE_COLUMNS = ["open", "high", "low", "close"]
 VALUE_COLUMNS = PRICE_COLUMNS + ["volume"]
 
@@ -67,16 +70,23 @@ def parse_payloads(responses: DataFrame) -> DataFrame:
     daily series is missing, not an object or empty; null for a usable body.
     """
     body = F.col("body")
-    parsed = responses.withColumn(
-        "payload", F.from_json(body, PAYLOAD_SCHEMA, {"columnNameOfCorruptRecord": CORRUPT_COLUMN})
+    # Read as the only element of a list, a body with anything after its object is malformed.
+    listed = F.concat(F.lit("["), body, F.lit("]"))
+    objects = responses.withColumn("_objects", F.from_json(listed, T.ArrayType(PAYLOAD_SCHEMA), STRICT))
+    first = F.get("_objects", F.lit(0))
+    # A series with a member that is no object does not fit the schema. Only then
+    # are its members read one by one; those that are no objects get null fields.
+    members = F.get(F.from_json(listed, T.ArrayType(LOOSE_SERIES_SCHEMA), STRICT), F.lit(0))[SERIES_KEY]
+    by_member = F.transform_values(members, lambda _, text: F.from_json(text, FIELDS_TYPE))
+    series = F.when(first[SERIES_KEY].isNull() & body.contains(SERIES_KEY), by_member).otherwise(first[SERIES_KEY])
+    parsed = objects.withColumn("payload", F.when(F.size("_objects") == 1, first.withField(f"`{SERIES_KEY}`", series))).drop(
+        "_objects"
     )
     p = F.col("payload")
-    corrupt = p[CORRUPT_COLUMN].isNotNull()
-    # Top-level keys are listed only for the few bodies that may carry an error
-    # key or did not fit the parse schema; the common good body is parsed once.
+    # Top-level keys are listed only for the few bodies that may carry an error key.
     maybe_error = body.contains(f'"{ERROR_MESSAGE_KEY}"') | body.contains(f'"{INFORMATION_KEY}"')
-    keys = F.when(maybe_error | corrupt, F.json_object_keys(body))
-    is_object = p.isNotNull() & (~corrupt | keys.isNotNull())
+    keys = F.when(maybe_error, F.json_object_keys(body))
+    is_object = p.isNotNull()
 
     def has_key(name: str) -> Column:
         return F.when(keys.isNotNull(), F.array_contains(keys, name)).otherwise(p[name].isNotNull())

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from barworks.operators.payloads import rename_fields
+from barworks.ordering import with_total_before
 from barworks.schema import MAX_SYMBOL_LENGTH
 
 PRICE_LIMIT = 1_000_000
@@ -16,15 +17,18 @@ def history_gaps(bars: DataFrame) -> DataFrame:
 
     The calendar is every date on which any symbol has a bar. A gap is a
     calendar date between a symbol's first and last bar without a bar of
-    its own. The calendar holds one row per trading day, a size set by the
-    time span and not by the number of symbols, so it is broadcast.
+    its own. Calendar dates are numbered, and only the numbers that a symbol
+    skips from one bar to the next are expanded. The calendar has one row per
+    trading day, a size set by the time span and not by the number of symbols.
     """
-    calendar = bars.select("date").distinct()
-    spans = bars.groupBy("symbol").agg(F.min("date").alias("_first"), F.max("date").alias("_last"))
-    expected = spans.join(
-        F.broadcast(calendar), (calendar["date"] >= spans["_first"]) & (calendar["date"] <= spans["_last"])
-    ).select("symbol", "date")
-    return expected.join(bars.select("symbol", "date"), ["symbol", "date"], "left_anti")
+    dates = bars.where(F.col("date").isNotNull()).select("date").distinct()
+    calendar = dates.withColumn("_day", F.row_number().over(Window.partitionBy(F.lit(0)).orderBy("date")))
+    next_day = F.lead("_day").over(Window.partitionBy("symbol").orderBy("_day"))
+    numbered = bars.select("symbol", "date").join(calendar, "date").withColumn("_next", next_day)
+    skipped = numbered.where(F.col("_next") > F.col("_day") + 1).select(
+        "symbol", F.explode(F.sequence(F.col("_day") + 1, F.col("_next") - 1)).alias("_day")
+    )
+    return skipped.join(calendar, "_day").select("symbol", "date")
 
 
 def row_count(df: DataFrame) -> DataFrame:
@@ -35,15 +39,10 @@ def row_count(df: DataFrame) -> DataFrame:
 def list_symbols(bars: DataFrame) -> DataFrame:
     """Distinct symbols with ``position``, their rank in code-point order.
 
-    The rank is taken over the distinct symbols only, a table of one row per
-    symbol.
+    The symbols are range-partitioned and counted, so no task sees all of them.
     """
-    ordered = Window.orderBy("symbol")
-    return (
-        bars.select("symbol")
-        .distinct()
-        .withColumn("position", (F.row_number().over(ordered) - 1).cast("int"))
-    )
+    ranked = with_total_before(bars.select("symbol").distinct(), [], ["symbol"], F.lit(1), "position")
+    return ranked.withColumn("position", F.col("position").cast("int"))
 
 
 def date_bounds(bars: DataFrame) -> DataFrame:

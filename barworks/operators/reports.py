@@ -1,8 +1,8 @@
 """Report datasets of the dashboard, over the analysis table.
 
-Each report is a lazy DataFrame. Filters on ``symbol`` are pushed below the
-per-symbol windows by Catalyst, so a single-symbol report reads only that
-symbol's row groups; date filters are applied after the indicators, as the
+Each report is a lazy DataFrame. A filter on a given ``symbol`` is pushed below the
+per-symbol windows by Catalyst. For the default symbol, filter the bars before their
+analysis, since a join is not pushed. Date filters are applied after the indicators, as the
 indicators of a kept row depend on earlier bars.
 """
 
@@ -20,6 +20,7 @@ from barworks.functions.labels import (
     signal_marker,
     volume_label,
 )
+from barworks.ordering import with_total_before
 
 SNAPSHOT_COLUMNS = ["symbol", "date", "close", "daily_return", "volume", "signal"]
 HISTORY_COLUMNS = [
@@ -57,12 +58,10 @@ def latest_per_symbol(analysis: DataFrame) -> DataFrame:
 def symbol_offsets(df: DataFrame) -> DataFrame:
     """Per symbol, the number of rows of all smaller symbols (code-point order).
 
-    The running sum runs over one row per symbol, so its single ordered pass
-    grows with the number of symbols, not with the number of bars.
+    One row per symbol is summed up over range-partitioned rows, so no task sees all symbols.
     """
     counts = df.groupBy("symbol").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("symbol").rowsBetween(Window.unboundedPreceding, -1)
-    return counts.select("symbol", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    return with_total_before(counts, [], ["symbol"], F.col("_n"), "_offset").select("symbol", "_offset")
 
 
 def history(analysis: DataFrame) -> DataFrame:
@@ -138,14 +137,17 @@ def close_comparison(bars: DataFrame) -> DataFrame:
 
 
 def close_comparison_wide(bars: DataFrame, symbols: list[str] | None = None) -> DataFrame:
-    """One row per date with one close column per symbol, for the comparison chart.
+    """One row per date with the closes of all symbols side by side, for the comparison chart.
 
-    Pass ``symbols`` to fix the columns; otherwise every distinct symbol
-    becomes a column, which suits a chart-sized universe.
+    With ``symbols``, each of them is a column. Without, ``closes`` maps every symbol
+    to its close, since a table cannot have a column for each symbol of a market.
     """
-    grouped = bars.groupBy("date")
-    pivoted = grouped.pivot("symbol", symbols) if symbols is not None else grouped.pivot("symbol")
-    return pivoted.agg(F.max("close"))
+    if symbols is not None:
+        return bars.groupBy("date").pivot("symbol", symbols).agg(F.max("close"))
+    closes = bars.where(F.col("symbol").isNotNull()).groupBy("date", "symbol").agg(F.max("close").alias("close"))
+    return closes.groupBy("date").agg(
+        F.map_from_entries(F.array_sort(F.collect_list(F.struct("symbol", "close")))).alias("closes")
+    )
 
 
 def quote_labels(analysis: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import types as T
 
 from barworks.operators.indicators import analyze
 from barworks.schema import ANALYSIS_COLUMNS, ANALYSIS_SCHEMA, STORED_BAR_COLUMNS
+from barworks.storage import is_finished, mark_finished
 
 YEAR_COLUMN = "year"
 ANALYSIS_TABLE = "bar_analysis"
@@ -74,8 +75,12 @@ def merge_analysis(spark: SparkSession, path: str, changes_path: str, staging: s
 
     The years touched by the changes are read, merged and staged, then the
     staged copy replaces exactly those year partitions; other years are not
-    rewritten.
+    rewritten. If a stop interrupts the replacement, the next attempt repeats it from the
+    finished staged copy and does not read the damaged table.
     """
+    if is_finished(spark, staging):
+        write_analysis(spark.read.parquet(staging), path, years_only=True)
+        return
     changes = spark.read.parquet(changes_path)
     years = [r[0] for r in changes.select(F.year("date")).distinct().collect()]
     if not years:
@@ -83,4 +88,5 @@ def merge_analysis(spark: SparkSession, path: str, changes_path: str, staging: s
     current = read_analysis(spark, path).where(F.year("date").isin(years))
     kept = current.join(changes.select("symbol", "date"), ["symbol", "date"], "left_anti")
     kept.unionByName(changes.select(*ANALYSIS_COLUMNS)).write.mode("overwrite").parquet(staging)
+    mark_finished(spark, staging)
     write_analysis(spark.read.parquet(staging), path, years_only=True)

@@ -1,7 +1,7 @@
 """The ingest job: saved responses to new stored bars, a quarantine and a report.
 
-Steps of one run, each a written table so a restart resumes from the last
-finished step and every count is read from files rather than recomputed:
+Steps of one run, each a written table, so that counts are read from files rather than
+recomputed. A restart repeats all steps and replaces what the stopped run wrote:
 
 1. parse every body once and stage all typed entries with their verdicts;
 2. write the quarantine of refused entries;
@@ -20,15 +20,18 @@ from pyspark.sql import functions as F
 
 from barworks.operators.payloads import (
     accepted,
-    accepted_entries,
-    classify_payloads,
     refused,
     typed_entries,
     verdicts,
 )
 from barworks.operators.store import first_offers, max_id, new_bars, next_ids
+from barworks.ordering import staged
 from barworks.plans.store import BarStore
 from barworks.schema import STORED_BAR_COLUMNS
+from barworks.storage import is_finished, mark_finished
+
+#: Tasks that share the rows of one day when all days are written at once.
+TASKS_PER_DAY = 4
 
 
 def assemble_report(requests: DataFrame, verdict: DataFrame, saved: DataFrame) -> DataFrame:
@@ -55,9 +58,9 @@ def assemble_report(requests: DataFrame, verdict: DataFrame, saved: DataFrame) -
 
 
 def ingest_report(requests: DataFrame, responses: DataFrame, stored: DataFrame) -> DataFrame:
-    """The report of an ingest over ``stored``, computed without writing anything."""
-    new = new_bars(accepted_entries(responses), stored)
-    return assemble_report(requests, classify_payloads(responses), new)
+    """The report of an ingest over ``stored``, which stays as it is. Bodies are parsed once, into a scratch table."""
+    entries = staged(typed_entries(responses, keep_failed=True), "report")
+    return assemble_report(requests, verdicts(entries), new_bars(accepted(entries), stored))
 
 
 @dataclass
@@ -117,8 +120,7 @@ def ingest(
     # Offers cover recent dates; stored keys before the earliest offer cannot clash.
     earliest = offers.agg(F.min("date")).first()[0]
     fresh = winners.join(store.keys(exclude_run=run_id, since=earliest), ["symbol", "date"], "left_anti")
-    start_after = max_id(store.bars(exclude_run=run_id))
-    store.write_run(fresh.withColumn("id", next_ids(fresh, start_after)), run_id)
+    store.write_run(with_stored_ids(fresh, store), run_id)
     if stop_after == "append":
         return paths
 
@@ -128,20 +130,32 @@ def ingest(
     return paths
 
 
+def with_stored_ids(new: DataFrame, store: BarStore) -> DataFrame:
+    """``new`` with the ids its bars already have in the store, from an earlier attempt of their run, or else new ids."""
+    earlier = store.bars().select("symbol", "date", F.col("id").alias("_stored_id"))
+    known = new.join(earlier, ["symbol", "date"], "left")
+    return known.withColumn("id", F.coalesce("_stored_id", next_ids(known, max_id(store.bars())))).drop("_stored_id")
+
+
 def append_new_bars(
     spark: SparkSession, store: BarStore, candidates: DataFrame, folder: str, run_id: str
 ) -> DataFrame:
     """Insert the not-yet-stored first offers of ``candidates`` in one write; one row ``rows_inserted``.
 
     The new bars are staged before the append, so the count is read from the
-    staged files and does not change once the store holds them.
+    staged files and does not change once the store holds them. Restarting an unfinished
+    run gives its full count; repeating a finished one compares with all stored bars, its own
+    included, and inserts only what was offered since.
     """
-    staged_path = f"{folder}/{run_id}/new_bars"
-    new_bars(candidates, store.keys(exclude_run=run_id)).write.mode("overwrite").parquet(staged_path)
-    staged = spark.read.parquet(staged_path)
-    start_after = max_id(store.bars(exclude_run=run_id))
-    store.write_run(staged.withColumn("id", next_ids(staged, start_after)), run_id)
-    return staged.agg(F.count(F.lit(1)).alias("rows_inserted"))
+    step, attempt = f"{folder}/{run_id}/new_bars", 1
+    while is_finished(spark, f"{step}-{attempt}"):
+        attempt += 1
+    step, run = f"{step}-{attempt}", run_id if attempt == 1 else f"{run_id}-{attempt}"
+    new_bars(candidates, store.keys(exclude_run=run)).write.mode("overwrite").parquet(step)
+    offered = spark.read.parquet(step)
+    store.write_run(with_stored_ids(offered, store), run)
+    mark_finished(spark, step)
+    return offered.agg(F.count(F.lit(1)).alias("rows_inserted"))
 
 
 def utc_day(ts: str) -> F.Column:
@@ -183,40 +197,39 @@ def ingest_all_days(
 
     A new key goes to the earliest day that offers it and, within that day,
     to the smallest request number, which is exactly what day-by-day runs
-    store. Each day's bars go to that day's store partition, in one write, and
-    the reports of all days go to one table with a ``day`` column. Returns
-    the per-day report as read back.
+    store. Each day has its own partition of the store, of the quarantine and of the
+    reports. The days at hand are compared with the bars of all other runs, so a rerun
+    writes and reports the same again. Returns the reports of all days with a ``day`` column.
     """
+    base = f"{folder}/all-days"
     days = requests.select("request_seq", utc_day("requested_at").alias("day"))
-    entries_path = f"{folder}/all-days/entries"
-    typed_entries(responses, keep_failed=True).write.mode("overwrite").parquet(entries_path)
-    entries = spark.read.parquet(entries_path)
+    typed_entries(responses, keep_failed=True).write.mode("overwrite").parquet(f"{base}/entries")
     # Responses without a request row belong to no day and are never taken.
+    entries = spark.read.parquet(f"{base}/entries")
+    write_days(refused(entries).distinct().join(days, "request_seq"), "request_seq", f"{base}/quarantine")
+
+    runs = days.select(F.concat(F.lit("day-"), F.col("day").cast("string")).alias("ingest_run")).distinct()
     offers = accepted(entries).join(days, "request_seq")
+    earliest = offers.agg(F.min("date")).first()[0]
+    stored = store.read().where(F.col("date") >= F.lit(earliest).cast("date")).join(runs, "ingest_run", "left_anti")
     winners = first_offers(offers, ["day", "request_seq"])
-    fresh_path = f"{folder}/all-days/new_bars"
-    earliest = accepted(entries).agg(F.min("date")).first()[0]
-    winners.join(store.keys(since=earliest), ["symbol", "date"], "left_anti").write.mode(
-        "overwrite"
-    ).parquet(fresh_path)
-    fresh = spark.read.parquet(fresh_path)
-    start_after = max_id(store.bars())
+    winners.join(stored, ["symbol", "date"], "left_anti").write.mode("overwrite").parquet(f"{base}/new_bars")
+    fresh = spark.read.parquet(f"{base}/new_bars")
+    with_ids = with_stored_ids(fresh, store).withColumn("ingest_run", F.concat(F.lit("day-"), F.col("day").cast("string")))
+    write_days(with_ids.select(*STORED_BAR_COLUMNS, "request_seq", "ingest_run"), "symbol", store.path, "ingest_run")
+
+    report = assemble_report(requests, verdicts(entries), fresh).join(days, "request_seq")
+    write_days(report, "request_seq", f"{base}/reports")
+    return spark.read.parquet(f"{base}/reports")
+
+
+def write_days(rows: DataFrame, spread_by: str, path: str, day: str = "day") -> None:
+    """Replace the partitions of the days in ``rows``. Each day is written by several tasks, dealt by ``spread_by``."""
     (
-        fresh.withColumn("id", next_ids(fresh, start_after))
-        .withColumn("ingest_run", F.concat(F.lit("day-"), F.col("day").cast("string")))
-        .select(*STORED_BAR_COLUMNS, "request_seq", "ingest_run")
-        .repartition("ingest_run")
-        .sortWithinPartitions("symbol", "date")
+        rows.repartition(day, F.pmod(F.hash(spread_by), F.lit(TASKS_PER_DAY)))
+        .sortWithinPartitions(day, spread_by)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("ingest_run")
-        .parquet(store.path)
-    )
-    # One table holds the report of every day, sorted by day so that reading
-    # one day's report skips the row groups of the others.
-    reports_path = f"{folder}/all-days/reports"
-    report = assemble_report(requests, verdicts(entries), fresh).join(days, "request_seq")
-    report.repartitionByRange("day").sortWithinPartitions("day", "request_seq").write.mode("overwrite").parquet(
-        reports_path
+        .partitionBy(day)
+        .parquet(path)
     )
-    return spark.read.parquet(reports_path)

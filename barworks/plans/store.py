@@ -70,8 +70,7 @@ class BarStore:
     def keys(self, exclude_run: str | None = None, since: object = None) -> DataFrame:
         """The stored (symbol, date) keys; only these two columns are read.
 
-        ``since`` keeps keys dated on or after it. The filter reaches the
-        Parquet scan, so row groups holding only older bars are skipped.
+        ``since`` keeps keys dated on or after it; the filter reaches the Parquet scan.
         """
         keys = self.read(exclude_run).select("symbol", "date")
         if since is not None:

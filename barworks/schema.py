@@ -28,7 +28,6 @@ SERIES_FIELDS = {
 SERIES_KEY = "Time Series (Daily)"
 ERROR_MESSAGE_KEY = "Error Message"
 INFORMATION_KEY = "Information"
-CORRUPT_COLUMN = "_corrupt_record"
 
 MAX_SYMBOL_LENGTH = 10
 
@@ -51,19 +50,21 @@ RESPONSE_SCHEMA = T.StructType(
 )
 
 # Parse schema of a response body. Only the keys the pipeline looks at are
-# declared, so the parser skips "Meta Data" and anything else. Malformed or
-# mistyped bodies land in the corrupt-record column instead of failing.
+# declared, so the parser skips "Meta Data" and anything else. Malformed
+# bodies give null instead of failing.
+FIELDS_TYPE = T.MapType(T.StringType(), T.StringType())
 PAYLOAD_SCHEMA = T.StructType(
     [
         T.StructField(ERROR_MESSAGE_KEY, T.StringType()),
         T.StructField(INFORMATION_KEY, T.StringType()),
         T.StructField(
             SERIES_KEY,
-            T.MapType(T.StringType(), T.MapType(T.StringType(), T.StringType())),
+            T.MapType(T.StringType(), FIELDS_TYPE),
         ),
-        T.StructField(CORRUPT_COLUMN, T.StringType()),
     ]
 )
+#: The series with its members left as texts.
+LOOSE_SERIES_SCHEMA = T.StructType([T.StructField(SERIES_KEY, T.MapType(T.StringType(), T.StringType()))])
 
 BAR_COLUMNS = ["symbol", "date", "open", "high", "low", "close", "volume"]
 

@@ -27,12 +27,15 @@ def read_bars(
     spark: SparkSession,
     url: str,
     properties: dict[str, str],
-    table: str = "stock_prices",
-    first_date: date | str = "1990-01-01",
-    last_date: date | str = "2100-01-01",
+    table: str,
+    first_date: date | str,
+    last_date: date | str,
     partitions: int = 16,
 ) -> DataFrame:
-    """The stored bar table read in ``partitions`` parallel date ranges."""
+    """The stored bar table read in ``partitions`` parallel date ranges.
+
+    ``first_date`` and ``last_date`` are those of the table, so that each range holds its share of the rows.
+    """
     frame = (
         spark.read.format("jdbc")
         .option("url", url)
@@ -52,7 +55,7 @@ def read_symbol(spark: SparkSession, url: str, properties: dict[str, str], symbo
     return read_bars(spark, url, properties, **scan).where(F.col("symbol") == F.lit(symbol))
 
 
-def write_analysis(analysis: DataFrame, url: str, properties: dict[str, str], table: str = "stock_analysis") -> None:
+def write_analysis(analysis: DataFrame, url: str, properties: dict[str, str], table: str) -> None:
     """Replace the analysis table, keeping its definition (truncate, then batched inserts)."""
     (
         analysis.select(*ANALYSIS_COLUMNS)

@@ -18,37 +18,20 @@ def read_requests(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_responses(spark: SparkSession, path: str) -> DataFrame:
-    """Saved responses: request_seq, symbol, http_status, body, fetched_at.
-
-    Parsing bodies is the heaviest step of the pipeline. A scan with fewer
-    splits than the cluster has cores (a few large files written as single
-    row groups) is spread over all cores first; a large table already has
-    enough splits and is left as it is.
-    """
-    return spread(spark.read.schema(RESPONSE_SCHEMA).parquet(path))
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """``df`` over at least as many partitions as the cluster has cores."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df
+    """Saved responses: request_seq, symbol, http_status, body, fetched_at."""
+    return spark.read.schema(RESPONSE_SCHEMA).parquet(path)
 
 
 def stream_responses(
-    spark: SparkSession, path: str, files_per_batch: int | None = None, glob: str | None = None
+    spark: SparkSession, path: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Saved responses as a stream of Parquet files arriving in the folder ``path``.
+    """Saved responses as a stream of the Parquet files that arrive at ``path``.
 
-    ``files_per_batch`` caps the files of one micro-batch; ``glob`` keeps only
-    matching file names.
+    ``path`` may be a folder of files or a pattern. ``files_per_batch`` caps the files of one micro-batch.
     """
     reader = spark.readStream.schema(RESPONSE_SCHEMA)
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    if glob is not None:
-        reader = reader.option("pathGlobFilter", glob)
     return reader.parquet(path)
 
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -38,3 +39,16 @@ def work_root(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A new, empty folder for one run of ``job`` under the work root."""
     return f"{work_root(spark)}/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def mark_finished(spark: SparkSession, step: str) -> None:
+    """Record that the files of ``step``, a path, are complete."""
+    spark.range(1).coalesce(1).write.mode("overwrite").parquet(f"{step}-finished")
+
+
+def is_finished(spark: SparkSession, step: str) -> bool:
+    """Whether an earlier attempt completed the files of ``step``."""
+    try:
+        return spark.read.schema("id long").parquet(f"{step}-finished").count() == 1
+    except AnalysisException:
+        return False

@@ -26,11 +26,11 @@ from pyspark.sql import functions as F
 
 from barworks.operators.payloads import accepted, refused, typed_entries, verdicts
 from barworks.operators.reports import latest_per_symbol
-from barworks.operators.store import first_offers, max_id, next_ids
+from barworks.operators.store import first_offers
 from barworks.plans import analysis as analysis_plan
-from barworks.plans.ingest import assemble_report
+from barworks.plans.ingest import assemble_report, with_stored_ids
 from barworks.plans.store import BarStore
-from barworks.sources.tables import spread
+from barworks.storage import is_finished, mark_finished
 
 ARRIVAL_ORDER = ["fetched_at", "request_seq"]
 
@@ -90,7 +90,7 @@ class StreamIngest:
         run_id = batch_run_id(batch_id)
 
         entries_path = tables.staging(run_id, "entries")
-        typed_entries(spread(batch), keep_failed=True).write.mode("overwrite").parquet(entries_path)
+        typed_entries(batch, keep_failed=True).write.mode("overwrite").parquet(entries_path)
         entries = spark.read.parquet(entries_path)
         (
             refused(entries)
@@ -106,8 +106,7 @@ class StreamIngest:
         winners = first_offers(offers, ARRIVAL_ORDER)
         earliest = offers.agg(F.min("date")).first()[0]
         fresh = winners.join(self.store.keys(exclude_run=run_id, since=earliest), ["symbol", "date"], "left_anti")
-        start_after = max_id(self.store.bars(exclude_run=run_id))
-        self.store.write_run(fresh.withColumn("id", next_ids(fresh, start_after)), run_id)
+        self.store.write_run(with_stored_ids(fresh, self.store), run_id)
         fresh = self.store.run_bars(run_id)
 
         responses = verdicts(entries)
@@ -124,21 +123,28 @@ class StreamIngest:
             self._refresh_analysis(run_id, fresh)
 
     def _refresh_analysis(self, run_id: str, fresh: DataFrame) -> None:
+        """Merge the changes of one batch into the analysis and the snapshot.
+
+        Each new state is staged in full before it replaces a table. A replay after a stop
+        finds the finished staged files and only repeats the replacement.
+        """
         spark, tables = self.spark, self.tables
-        changes_path = tables.staging(run_id, "changes")
-        analysis_plan.incremental_changes(
-            analysis_plan.read_analysis(spark, tables.analysis), self.store.bars(exclude_run=run_id), fresh
-        ).write.mode("overwrite").parquet(changes_path)
-        analysis_plan.merge_analysis(spark, tables.analysis, changes_path, tables.staging(run_id, "merged"))
-
-        touched = fresh.select("symbol").distinct()
-        latest = latest_per_symbol(
-            analysis_plan.read_analysis(spark, tables.analysis).join(touched, "symbol", "left_semi")
-        )
-        kept = spark.read.parquet(tables.snapshot).join(touched, "symbol", "left_anti")
-        snapshot_path = tables.staging(run_id, "snapshot")
-        kept.unionByName(latest).write.mode("overwrite").parquet(snapshot_path)
-        spark.read.parquet(snapshot_path).write.mode("overwrite").parquet(tables.snapshot)
+        changes_path, merged = tables.staging(run_id, "changes"), tables.staging(run_id, "merged")
+        if not is_finished(spark, merged):
+            analysis_plan.incremental_changes(
+                analysis_plan.read_analysis(spark, tables.analysis), self.store.bars(exclude_run=run_id), fresh
+            ).write.mode("overwrite").parquet(changes_path)
+        analysis_plan.merge_analysis(spark, tables.analysis, changes_path, merged)
+
+        snapshot = tables.staging(run_id, "snapshot")
+        if not is_finished(spark, snapshot):
+            touched = fresh.select("symbol").distinct()
+            analysis = analysis_plan.read_analysis(spark, tables.analysis)
+            latest = latest_per_symbol(analysis.join(touched, "symbol", "left_semi"))
+            kept = spark.read.parquet(tables.snapshot).join(touched, "symbol", "left_anti")
+            kept.unionByName(latest).write.mode("overwrite").parquet(snapshot)
+            mark_finished(spark, snapshot)
+        spark.read.parquet(snapshot).write.mode("overwrite").parquet(tables.snapshot)
 
     def run(self, source: DataFrame, available_now: bool = True):
         """Start the stream over ``source``; with ``available_now`` it ends when the input is drained."""
