@@ -18,7 +18,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from barworks.llm.ordering import staged, with_total_before
+from barworks.ordering import staged, with_total_before
 
 #: How far a cut may move to keep copies together, as a share of one shard's bytes.
 COPY_TOLERANCE = 0.01

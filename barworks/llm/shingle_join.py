@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barworks.llm.components import components
-from barworks.llm.ordering import staged, with_total_before
+from barworks.ordering import staged, with_total_before
 from barworks.llm.textblocks import TextBlock, mix, text_blocks
 
 #: Coordinates of a count vector.
