@@ -54,7 +54,10 @@ class SeverityModel:
         counts = np.bincount(rows, minlength=len(toxic))
         grades = np.where(toxic == 1, 1 + np.searchsorted(GRADE_TERMS, counts, "right"), 0)
         self.weights, self.thresholds = np.ones(len(self.terms)), np.arange(GRADES) * 2.0 + 1
-        self._fit(places, rows, grades, steps)
+        if toxic.any():
+            self._fit(places, rows, grades, steps)
+        else:
+            self.thresholds += 30
 
     def _fit(self, places: np.ndarray, rows: np.ndarray, grades: np.ndarray, steps: int) -> None:
         """Gradient steps with momentum on the likelihood of exceeding each threshold, weights held small."""
