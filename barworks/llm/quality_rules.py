@@ -127,21 +127,22 @@ def _robust(column: str, name: str) -> list[Column]:
     return [quartiles[1].alias(f"{name}_median"), ((quartiles[2] - quartiles[0]) / 1.349).alias(f"{name}_spread")]
 
 
-def judge(measured: DataFrame, language: str = "lang") -> DataFrame:
+def judge(measured: DataFrame, language: str = "lang", corpus: DataFrame | None = None) -> DataFrame:
     """``measured`` with ``base_failed`` and ``kept``.
 
     ``base_failed`` marks texts under ``MIN_WORDS`` words, and those of which over
     half the words lie in repeated windows. The others are kept if all three
     token figures lie in the bands of their language, or of their script where
-    the language is null. Bands come from all documents that pass the base
-    rules. Read ``measured`` from a table, since it is used twice. Chance moves the
+    the language is null. Bands come from all documents of ``corpus``, by default ``measured`` itself, that pass the base
+    rules. Read the corpus from a table, so that it is not measured twice. Chance moves the
     figures of short texts more, so the band of characters per token widens as the text shortens.
     """
     failed = (F.col("n_words") < MIN_WORDS) | (
         100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words")
     )
-    rows = measured.withColumns({"base_failed": failed, "_band": F.coalesce(F.col(language), F.col("script"))})
-    passed = rows.where(~F.col("base_failed"))
+    added = {"base_failed": failed, "_band": F.coalesce(F.col(language), F.col("script"))}
+    rows = measured.withColumns(added)
+    passed = (measured if corpus is None else corpus).withColumns(added).where(~F.col("base_failed"))
     bands = passed.groupBy("_band").agg(
         *_robust("chars_per_token", "_chars"), *_robust("byte_share", "_bytes"), *_robust("token_entropy", "_entropy"),
         F.percentile_approx("n_tokens", 0.5, F.lit(10000)).alias("_tokens_median"),
@@ -168,8 +169,9 @@ def quality_verdicts(documents: DataFrame) -> DataFrame:
 def keep_good(documents: DataFrame) -> DataFrame:
     """The documents that all quality rules keep, with their columns as they were.
 
-    A document without text is refused. Columns may have any names: they travel in one struct.
+    A document without text is refused. Columns may have any names: they travel in one struct. Texts are
+    measured twice, once for the bands and once for the verdicts, rather than copied to disk.
     """
-    packed = documents.select(F.struct("*").alias("_row"))
-    measured = staged(measure(packed, "_row.text"), "quality").withColumn("_lang", F.col("_row.lang"))
-    return judge(measured, "_lang").where("kept").select("_row.*")
+    corpus = staged(measure(documents.select(F.col("lang").alias("_lang"), "text")).drop("text"), "quality")
+    measured = measure(documents.select(F.struct("*").alias("_row")), "_row.text").withColumn("_lang", F.col("_row.lang"))
+    return judge(measured, "_lang", corpus).where("kept").select("_row.*")

@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from fractions import Fraction
+from math import exp, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +34,10 @@ from barworks.llm.textblocks import TextBlock, mix, text_blocks
 COORDINATES = 32
 #: Shingles of a leaf, where a set counts as ``LEAST_SET`` at least: a leaf has at most 500 sets.
 LEAF_SHINGLES, LEAST_SET = 150_000, 300
+#: Distinct texts in the sample that tells common shingles, and how many of them must share one.
+SAMPLE_TEXTS, COMMON_TEXTS = 3000, 4
+#: Rows of three numbers at most that are broadcast to save a shuffle of all texts: 24 MB. Larger tables are joined by shuffle.
+BROADCAST_ROWS = 1_000_000
 
 
 def shingle_sets(block: TextBlock, size: int) -> Iterator[np.ndarray]:
@@ -55,81 +60,135 @@ class GroupSignatures:
     """Hashes of the shingle groups by which similar sets meet.
 
     Sizes fall into bands so that similar sets lie in one band or in neighbours.
-    A set signs for its own band and for the one below, each with as many groups as
-    two sets can differ there, and one or two more.
+    A set signs for its own band and for the one below, each with more groups than two
+    sets can differ in. Sets without shingles in many groups would meet all others of that kind there,
+    so some groups are added: then an equal group with shingles is left, and the others need not be signed.
+
+    ``common`` shingles, sorted, are left out of the groups. Sets that differ in few shingles differ in no more of
+    the others, so no pair is lost, whatever the list has. It keeps texts apart that share only a well-known line.
     """
 
-    def __init__(self, threshold: Fraction, largest: int = 1 << 40):
+    def __init__(self, threshold: Fraction, common: np.ndarray, largest: int = 1 << 40):
+        self.common, self.slots = common, np.zeros(1 << 20, bool)
+        self.slots[(common & np.uint64(0xFFFFF)).astype(np.int64)] = True
         self.lows = [1]
         while self.lows[-1] < largest:
             self.lows.append(int(self.lows[-1] / threshold) + 1)
         apart = (1 - threshold) / (1 + threshold)
         highs = [low - 1 for low in self.lows[1:]]
         self.apart = [int((high + int(high / threshold)) * apart) for high in highs]
+        self.groups = [a + 1 + self._spare(low, a + 1) for low, a in zip(self.lows, self.apart)]
+
+    @staticmethod
+    def _spare(size: int, groups: int) -> int:
+        """Groups to add, so that a set of this size hardly ever has more groups without shingles than were added."""
+        empty = groups * exp(-0.85 * size / groups)  # the added groups thin out the others
+        return int(empty + 6 * sqrt(empty)) + 1
 
     def __call__(self, shingles: np.ndarray) -> np.ndarray:
         if not len(shingles):
             return shingles
         band = int(np.searchsorted(self.lows, len(shingles), "right")) - 1
+        maybe = np.flatnonzero(self.slots[(shingles & np.uint64(0xFFFFF)).astype(np.int64)])
+        shingles = np.delete(shingles, maybe[np.isin(shingles[maybe], self.common)])
         return np.concatenate([self._sign(shingles, b) for b in (band, band - 1) if b >= 0])
 
     def _sign(self, shingles: np.ndarray, band: int) -> np.ndarray:
         apart = self.apart[band]
         if not apart:  # only equal sets are similar
             return shingles[:0]
-        groups = apart + 1 + (apart >= 8)
+        groups = self.groups[band]
+        place = mix(np.arange(groups, dtype=np.uint64) + (np.uint64(band + 1) << np.uint64(40)))
+        if not len(shingles):
+            return place
         group = (shingles % np.uint64(groups)).astype(np.uint16 if groups < 1 << 16 else np.int64)
         order = np.argsort(group, kind="stable")
         ordered = group[order]
         starts = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]]))
         sums = np.add.reduceat(mix(shingles[order]), starts)
-        place = mix(np.arange(groups, dtype=np.uint64) + (np.uint64(band + 1) << np.uint64(40)))
         signed = mix(sums + place[ordered[starts]])
         if groups - len(starts) >= groups - apart:  # else one of the equal groups has shingles
             signed = np.concatenate([signed, np.delete(place, ordered[starts])])
         return signed
 
 
-def sign_documents(documents: DataFrame, size: int, threshold: Fraction) -> DataFrame:
-    """doc_id, text_key, n_shingles, node (a hash of the set, null if empty) and signatures of each document."""
-    rows = documents.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
+def common_shingles(documents: DataFrame, size: int) -> np.ndarray:
+    """Shingles that several texts of a bounded sample share, sorted. They only steer the search for candidates."""
+    keys = documents.where(F.length("text") > 0).select(F.xxhash64("text").alias("text_key")).distinct()
+    sample = keys.orderBy(F.xxhash64("text_key")).limit(SAMPLE_TEXTS)
+    texts = documents.select(F.xxhash64("text").alias("text_key"), "text").join(F.broadcast(sample), "text_key")
 
-    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        signatures = GroupSignatures(threshold)
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part, block in text_blocks(batch):
+                own = [s.view(np.int64) for s in shingle_sets(block, size)]
+                rows = np.repeat(np.arange(len(own)), [len(s) for s in own])
+                yield pa.RecordBatch.from_arrays(
+                    [part.column(0).take(pa.array(rows)), pa.array(np.concatenate(own))], names=["text_key", "shingle"]
+                )
+
+    found = texts.mapInArrow(sets, "text_key long, shingle long").distinct().groupBy("shingle").count()
+    common = found.where(F.col("count") >= COMMON_TEXTS).select("shingle").toArrow()["shingle"].to_numpy()
+    return np.sort(common.view(np.uint64))
+
+
+def _node(shingles: np.ndarray) -> int | None:
+    """A hash of a whole set; none for an empty one."""
+    return int(mix(shingles + mix(np.array([len(shingles)], np.uint64))).sum()) - (1 << 63) if len(shingles) else None
+
+
+def set_nodes(documents: DataFrame, size: int) -> DataFrame:
+    """doc_id, text_key, n_shingles and node (equal for equal sets, null for empty ones) of each document."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, block in text_blocks(batch):
                 sets = list(shingle_sets(block, size))
-                nodes = [int(mix(s + mix(np.array([len(s)], np.uint64))).sum()) - (1 << 63) if len(s) else None for s in sets]
-                signed = [signatures(s) for s in sets]
-                flat = np.concatenate(signed).view(np.int64) if signed else np.zeros(0, np.int64)
-                offsets = np.cumsum([0, *map(len, signed)]).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), part.column(1), pa.array([len(s) for s in sets], pa.int64()),
-                     pa.array(nodes, pa.int64()), pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat))],
-                    names=["doc_id", "text_key", "n_shingles", "node", "signatures"],
+                    [part.column(0), part.column(1), pa.array([len(s) for s in sets], pa.int64()), pa.array(map(_node, sets), pa.int64())],
+                    names=["doc_id", "text_key", "n_shingles", "node"],
                 )
 
     id_type = documents.schema["doc_id"].dataType.simpleString()
-    return rows.mapInArrow(
-        sign, f"doc_id {id_type}, text_key long, n_shingles long, node long, signatures array<long>"
-    )
+    rows = documents.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
+    return rows.mapInArrow(find, f"doc_id {id_type}, text_key long, n_shingles long, node long")
+
 
+def candidate_clusters(documents: DataFrame, size: int, threshold: Fraction) -> DataFrame:
+    """node and component: nodes that share a signature, directly or through others, share a cluster.
 
-def candidate_clusters(signed: DataFrame) -> DataFrame:
-    """node and component: nodes that share a signature, directly or through others, share a cluster."""
-    nodes = signed.where(F.size("signatures") > 0).groupBy("node").agg(F.any_value("signatures").alias("signatures"))
+    A task signs equal sets once, so copies do not pile up behind a signature.
+    """
+    common = documents.sparkSession.sparkContext.broadcast(common_shingles(documents, size))
+
+    def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        signatures, seen = GroupSignatures(threshold, common.value), set()
+        for batch in batches:
+            for _, block in text_blocks(batch):
+                own = {_node(s): s for s in shingle_sets(block, size) if len(s)}
+                new = {node: signatures(s) for node, s in own.items() if node not in seen}
+                seen.update(new)
+                if new:
+                    nodes = np.repeat(np.fromiter(new, np.int64), [len(s) for s in new.values()])
+                    flat = np.concatenate([*new.values()]).view(np.int64)
+                    yield pa.RecordBatch.from_arrays([pa.array(flat), pa.array(nodes)], names=["signature", "node"])
+
+    rows = documents.select("text").mapInArrow(sign, "signature long, node long")
     shared = Window.partitionBy("signature").orderBy("node")
-    rows = nodes.select("node", F.explode("signatures").alias("signature"))
-    pairs = rows.select("node", F.first("node").over(shared).alias("first"))
-    return components(pairs.where("node != first"))
+    return components(rows.select("node", F.first("node").over(shared).alias("first")).where("node != first"))
+
+
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """``rows``, a written table of a few numbers a row, to be broadcast if it has at most ``BROADCAST_ROWS``."""
+    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
 
 
-def cluster_sets(documents: DataFrame, signed: DataFrame, clusters: DataFrame, size: int) -> DataFrame:
+def cluster_sets(documents: DataFrame, found: DataFrame, clusters: DataFrame, size: int) -> DataFrame:
     """cluster, node, n, counts (by hash group) and the packed shingle set of every node in a cluster."""
-    nodes = signed.where("node is not null").groupBy("node").agg(F.any_value("text_key").alias("text_key"))
-    wanted = nodes.join(clusters, "node").select("text_key", "node", F.col("component").alias("cluster"))
-    texts = documents.select(F.xxhash64("text").alias("text_key"), "text").groupBy("text_key").agg(F.any_value("text").alias("text"))
-    rows = texts.join(wanted, "text_key").select("cluster", "node", "text")
+    nodes = found.where("node is not null").groupBy("node").agg(F.any_value("text_key").alias("text_key"))
+    wanted = staged(nodes.join(clusters, "node").select("text_key", "node", F.col("component").alias("cluster")), "clusters")
+    texts = documents.select(F.xxhash64("text").alias("text_key"), "text").join(broadcast_if_small(wanted), "text_key")
+    rows = texts.groupBy("cluster", "node").agg(F.any_value("text").alias("text"))
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -257,10 +316,10 @@ def similar_documents(documents: DataFrame, size: int = 3, threshold: Fraction =
     Documents without words have no shingles and link with nothing. Repeated rows stay
     repeated. A component whose doc_ids are all null has a null component_id.
     """
-    signed = staged(sign_documents(documents, size, threshold), "signed")
-    sets = cluster_sets(documents, signed, candidate_clusters(signed), size)
+    found = staged(set_nodes(documents, size), "nodes")
+    sets = cluster_sets(documents, found, candidate_clusters(documents, size, threshold), size)
     linked = components(similar_links(sets, threshold))
-    rows = signed.select("doc_id", "n_shingles", "node").join(linked, "node", "left")
+    rows = found.select("doc_id", "n_shingles", "node").join(linked, "node", "left")
     rows = rows.withColumn("component", F.coalesce("component", "node"))
     smallest = rows.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return rows.join(smallest, "component", "left").select(
@@ -273,8 +332,8 @@ def one_of_each_group(documents: DataFrame, size: int = 5, threshold: Fraction =
 
     Repeated doc_ids keep one row. Documents without a doc_id cannot be told apart and all stay.
     """
-    labels = similar_documents(documents.select("doc_id", "text"), size, threshold)
-    kept = labels.where("doc_id = component_id").select(F.col("doc_id").alias("_kept")).distinct()
-    packed = documents.select(F.col("doc_id").alias("_kept"), F.struct("*").alias("_row"))
-    found = packed.join(kept, "_kept").groupBy("_kept").agg(F.any_value("_row").alias("_row"))
-    return found.select("_row.*").union(documents.where("doc_id is null"))
+    labels = similar_documents(documents.select("doc_id", "text"), size, threshold).where("doc_id = component_id")
+    kept = staged(labels.groupBy(F.col("doc_id").alias("_kept")).agg(F.count("*").alias("_times")), "kept")
+    packed = documents.select(F.col("doc_id").alias("_kept"), F.struct("*").alias("_row")).join(broadcast_if_small(kept), "_kept")
+    repeated = packed.where("_times > 1").groupBy("_kept").agg(F.any_value("_row").alias("_row"))
+    return packed.where("_times = 1").select("_row.*").union(repeated.select("_row.*")).union(documents.where("doc_id is null"))
