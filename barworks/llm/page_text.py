@@ -1,7 +1,8 @@
 """The main text of web pages, found by consensus of the pages of a host.
 
-Pages of one host mostly share a template. Each page votes for the container that
-holds most of its text, written as a path of tags and classes without numbers. The path
+Pages of one host mostly share a template. Each page votes for the container of its
+article, written as a path of tags and classes without numbers: the article or main element around most of
+its text, or without one, all around it that is not an article of its own. The path
 with the most votes on a host is where its articles are, and the text of every page is taken from it. A
 page that lacks the path, or has no host, uses its own best container.
 
@@ -33,13 +34,15 @@ SKIPPED_NAMES = re.compile(
     r"navigation|newsletter|notices?|pagination|popup|promo|related|replies|respond|share|sidebar|site-header|social|sponsored|subscribe|toolbar|widget)(?=$|[\s_-])",
     re.I,
 )
-#: The share of a page's text that a container needs to be preferred to the one around it.
+#: The share of a page's text that shows where its article is.
 MAIN_SHARE = 0.7
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<[!?/][^>]*>""", re.S
 )
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
+#: A path up to its first article or main element.
+_ARTICLE = re.compile(r"(?:^|>)(?:article|main)(?:\.[^>]*)?>")
 _CLASS = re.compile(r"""\bclass\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 
 
@@ -98,14 +101,22 @@ def _place(tag: str, attributes: str, open_tags: list[tuple[str, str, bool]]) ->
 
 
 def main_container(blocks: list[tuple[str, str]]) -> str:
-    """The path of the innermost container with most of the page's text."""
+    """The path of the container with the whole article, title and lead included.
+
+    The innermost container with most of the page's text only shows where the article is. The outermost article or main
+    element around it is taken. Without one, it is the outermost container whose other text lies in no article.
+    """
     sizes: dict[str, int] = {}
     for path, text in blocks:
         for end in (k + 1 for k, c in enumerate(path) if c == ">"):
             sizes[path[:end]] = sizes.get(path[:end], 0) + len(text)
     total = sum(len(text) for _, text in blocks)
-    main = [path for path, size in sizes.items() if size >= MAIN_SHARE * total]
-    return max(main, key=len, default="")
+    most = max((path for path, size in sizes.items() if size >= MAIN_SHARE * total), key=len, default="")
+    if article := _ARTICLE.search(most):
+        return most[: article.end()]
+    others = [path for path, _ in blocks if not path.startswith(most) and _ARTICLE.search(path)]
+    around = ["", *(most[: k + 1] for k, c in enumerate(most) if c == ">")]
+    return next(path for path in around if not any(other.startswith(path) for other in others))
 
 
 def page_blocks(pages: DataFrame) -> DataFrame:

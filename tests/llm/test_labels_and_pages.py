@@ -70,6 +70,15 @@ def test_main_text_of_pages(spark):
     assert page_text.main_text(pages.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("around", ["<article>%s</article>", "<main><div>%s</div></main>", '<div class="wrap">%s</div>', "%s"])
+def test_title_and_lead_beside_the_content_stay(spark, around):
+    article = '<h1>Title %d</h1><div class="share">no</div><div class="lead">A lead.</div><div class="content"><p>%s</p></div>'
+    html = lambda k: f"<body><nav>no</nav>{around % (article % (k, 'Long content. ' * 20))}<footer>no</footer></body>"
+    pages = spark.createDataFrame([(k, f"http://a.example/{k}", html(k)) for k in range(3)], "page_id long, url string, html string")
+    found = {r["page_id"]: r["text"] for r in page_text.main_text(pages).collect()}
+    assert found == {k: f"Title {k}\nA lead.\n{'Long content. ' * 20}".strip() for k in range(3)}
+
+
 def test_leaks_are_found_and_others_left(spark):
     rng = random.Random(2)
     words = ["".join(rng.choices("abcdefghiklmnorstu", k=7)) for _ in range(3000)]
