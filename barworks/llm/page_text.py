@@ -13,7 +13,7 @@ are left out by tag or by class wherever they stand.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
 from html import unescape
 
 import pyarrow as pa
@@ -29,6 +29,12 @@ CONTAINERS = frozenset("html body div section article main table td center heade
 BLOCKS = CONTAINERS | frozenset(
     "p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd pre blockquote hr tr th thead tbody tfoot caption figure figcaption address details summary".split()
 )
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+LISTS = frozenset("ul ol dl menu table".split())
+#: Elements that often lack an end tag, and the open ones of the same list or table that each of them ends.
+ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr"}}
+#: Elements whose id names their subject, as in a heading "Cookies", not their purpose.
+SUBJECT_IDS = HEADINGS | frozenset("p li dt dd".split())
 SKIPPED_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|cookies?|disqus|footer|masthead|menu|modal|nav|navbar|"
     r"navigation|newsletter|notices?|pagination|popup|promo|related|replies|respond|share|sidebar|site-header|social|sponsored|subscribe|toolbar|widget)(?=$|[\s_-])",
@@ -40,7 +46,7 @@ MAIN_SHARE = 0.7
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<[!?/][^>]*>""", re.S
 )
-_NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
+_NAMES = re.compile(r"""\b(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 #: A path up to its first article or main element.
 _ARTICLE = re.compile(r"(?:^|>)(?:article|main)(?:\.[^>]*)?>")
 _CLASS = re.compile(r"""\bclass\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
@@ -75,26 +81,40 @@ def text_blocks_of(html: str) -> list[tuple[str, str]]:
         if tag not in BLOCKS:
             continue
         close_block()
-        if tag not in CONTAINERS:
-            continue
         if found[1]:
-            depth = next((k for k in range(len(open_tags) - 1, -1, -1) if open_tags[k][0] == tag), None)
-            if depth is not None:
-                del open_tags[depth:]
-        else:
+            _close(open_tags, HEADINGS if tag in HEADINGS else {tag}, LISTS - {tag} if tag in ENDED_BY else frozenset())
+        elif tag != "hr":
+            if open_tags and open_tags[-1][0] == "p" and tag not in ("button", "select"):
+                open_tags.pop()
+            if tag in ENDED_BY:
+                _close(open_tags, ENDED_BY[tag], LISTS)
             open_tags.append((tag, *_place(tag, found[3], open_tags)))
     pieces.append(html[at:])
     close_block()
     return blocks
 
 
+def _close(open_tags: list[tuple[str, str, bool]], tags: Collection[str], within: Collection[str]) -> None:
+    """End the innermost open element of ``tags`` and all inside it, unless one of ``within`` stands between."""
+    for k in range(len(open_tags) - 1, -1, -1):
+        if open_tags[k][0] in tags:
+            del open_tags[k:]
+            return
+        if open_tags[k][0] in within:
+            return
+
+
 def _place(tag: str, attributes: str, open_tags: list[tuple[str, str, bool]]) -> tuple[str, bool]:
-    """The path of an opened container, and whether its text is left out."""
+    """The path of containers up to an opened element, and whether its text is left out."""
     _, path, skipped = open_tags[-1] if open_tags else ("", "", False)
-    names = " ".join(m[1].strip("\"'") for m in _NAMES.finditer(attributes))
+    if not attributes and tag not in CONTAINERS:
+        return path, skipped
+    names = " ".join(m[2].strip("\"'") for m in _NAMES.finditer(attributes) if m[1].lower() != "id" or tag not in SUBJECT_IDS)
     in_article = any(t[0] in ("article", "main") for t in open_tags)
     skipped = skipped or tag in SKIPPED or (tag == "header" and not in_article)
     skipped = skipped or (tag not in ("html", "body", "article", "main") and bool(SKIPPED_NAMES.search(names)))
+    if tag not in CONTAINERS:
+        return path, skipped
     own = _CLASS.search(attributes)
     classes = sorted({re.sub(r"\d+", "", c) for c in own[1].strip("\"'").split()} - {""}) if own else []
     return f"{path}{'.'.join([tag, *classes])}>", skipped

@@ -79,6 +79,13 @@ def test_title_and_lead_beside_the_content_stay(spark, around):
     assert found == {k: f"Title {k}\nA lead.\n{'Long content. ' * 20}".strip() for k in range(3)}
 
 
+def test_named_lists_and_paragraphs_are_left_out():
+    html = """<article><h2 id="cookies">Cookies</h2><ul class="menu"><li>no<ul><li>no</ul><li>no</ul><p>One<p class="advert">no<p>two
+    <ol class="comments"><li>no</li></ol><figure class="sponsored"><figcaption>no</figcaption></figure>three
+    <p class="advert">no <button>no</button> no</p>four<ul><li class="share">no<li>five</ul><table><tr><td class="ad">no<td>six</table></article>"""
+    assert [text for _, text in page_text.text_blocks_of(html)] == ["Cookies", "One", "two", "three", "four", "five", "six"]
+
+
 def test_leaks_are_found_and_others_left(spark):
     rng = random.Random(2)
     words = ["".join(rng.choices("abcdefghiklmnorstu", k=7)) for _ in range(3000)]
