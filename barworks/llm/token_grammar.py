@@ -51,7 +51,8 @@ def word_encoder(path: str) -> Callable[[list[str]], list[list[int]]]:
     """A function from words without white space to their token ids.
 
     Most words are plain letters and punctuation. If the vocabulary splits words by the
-    usual pattern, they go straight to its merge model, which skips the slow part of the library.
+    usual pattern, they go straight to its merge model, which skips the slow part of the library. Words with an added
+    token such as ``<|endoftext|>`` in them do not, since only the library gives it its one id.
     """
     from tokenizers import Tokenizer
 
@@ -59,6 +60,8 @@ def word_encoder(path: str) -> Callable[[list[str]], list[list[int]]]:
     usual = json.dumps(_PATTERN) in json.dumps(json.loads(tokenizer.to_str())["pre_tokenizer"])
     lower = "Lowercase" in json.dumps(json.loads(tokenizer.to_str())["normalizer"])
     letters, known = _byte_letters(), {}
+    added = [re.escape(token.content) for token in tokenizer.get_added_tokens_decoder().values()]
+    has_added = re.compile("|".join(added) or r"(?!)", re.I).search
 
     def part_ids(part: str) -> list[int]:
         spelled = part if part.isascii() else "".join(letters[b] for b in part.encode())
@@ -70,7 +73,7 @@ def word_encoder(path: str) -> Callable[[list[str]], list[list[int]]]:
         if len(known) > 300_000:
             known.clear()
         for k, word in enumerate(words):
-            if usual and lower and _PLAIN.fullmatch(word):
+            if usual and lower and _PLAIN.fullmatch(word) and not has_added(word):
                 ids: list[int] = []
                 for part in _PARTS.findall(word.lower()):
                     own = known.get(part)

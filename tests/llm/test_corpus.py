@@ -164,6 +164,17 @@ def test_token_files_give_back_the_ids(spark, documents, rows, empty):
     assert token_grammar.token_index(empty).count() == 0
 
 
+def test_added_tokens_have_one_id():
+    from tokenizers import Tokenizer
+
+    path = tokenizer_file("word_bpe_49k.json")
+    words = ["<|endoftext|>", "<|startoftext|>", "end<|endoftext|>Start", "(<|startoftext|><|endoftext|>)", "<|EndOfText|>", "<|end|>", "plain"]
+    whole = Tokenizer.from_file(path)
+    found = token_grammar.word_encoder(path)(words)
+    assert found == [whole.encode(word, add_special_tokens=False).ids for word in words]
+    assert found[:2] == [[49407], [49406]] and 49407 in found[2]
+
+
 def test_grammar_opens_single_documents():
     rng = np.random.default_rng(1)
     ids = np.concatenate([np.tile([5, 6, 7, 7, 7], 60), rng.integers(0, 9, 400), [4] * 31])
