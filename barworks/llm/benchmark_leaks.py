@@ -5,7 +5,8 @@ query. Impacts are scaled so that an item scores 1 against itself. As in block-m
 are passed over as soon as the largest impacts of their terms cannot reach the threshold: first
 for all items at once, from the rarer terms alone, then for each block of items. Only what is left is
 scored exactly. A hit counts if both the first part of an item (the question) and its last part (the
-answer) share their word triples with the passage.
+answer) share their word triples with the passage. Numbers are words, and an item of one or two words must stand in the
+passage as a whole.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barworks.llm.textblocks import NOT_LETTERS, TextBlock, text_blocks
+from barworks.llm.textblocks import NOT_ALPHANUMERIC, TextBlock, text_blocks
 
 K1, B = 1.2, 0.75
 #: Share of an item's own score that a passage must reach.
@@ -39,7 +40,7 @@ class ItemIndex:
     def __init__(self, ids: list, texts: list[str | None]):
         data = [(text or "").lower().encode() for text in texts]
         bounds = np.cumsum([0, *map(len, data)])
-        block = TextBlock(np.frombuffer(b"".join(data), np.uint8), bounds, NOT_LETTERS)
+        block = TextBlock(np.frombuffer(b"".join(data), np.uint8), bounds, NOT_ALPHANUMERIC)
         hashes = block.word_hashes()
         self.ids, lengths = ids, np.maximum(block.word_counts, 1)
         self.window = int(max(lengths, default=1))
@@ -63,6 +64,7 @@ class ItemIndex:
         triples, at = block.shingles(hashes, 3)
         rows = block.word_rows()[at]
         self.triples = [triples[rows == k] for k in range(len(ids))] if len(ids) < 64 else np.split(triples, np.searchsorted(rows, np.arange(1, len(ids))))
+        self.short = {k: hashes[block.first[k] : block.first[k + 1]] for k in np.flatnonzero(block.word_counts < 3).tolist()}
 
     def _rarer(self, df: np.ndarray, term: np.ndarray) -> np.ndarray:
         """1 for all terms but the most common ones, which together add at most ``COMMON_SHARE`` to any item."""
@@ -103,8 +105,7 @@ class ItemIndex:
         for p in near[self._near_some_items(terms, low[near], high[near])].tolist():
             own = np.unique(terms[low[p] : high[p]])
             for item, score in self._score(own[own >= 0]):
-                triples = block_triples(hashes[low[p] : high[p]])
-                question, answer = self._overlaps(item, triples)
+                question, answer = self._overlaps(item, hashes[low[p] : high[p]])
                 if min(question, answer) >= OVERLAP:
                     yield int(row[p]), item, score, question, answer
 
@@ -137,9 +138,14 @@ class ItemIndex:
                 scores[item] = scores.get(item, 0.0) + impact
         return [(item, score) for item, score in scores.items() if score >= THRESHOLD]
 
-    def _overlaps(self, item: int, triples: np.ndarray) -> tuple[float, float]:
-        """Shares of the item's first two thirds and of its last third that the passage has; items under three words have no triples and count in full."""
-        own = np.isin(self.triples[item], triples)
+    def _overlaps(self, item: int, words: np.ndarray) -> tuple[float, float]:
+        """Shares of the item's first two thirds and of its last third that the passage has; items under three words count in full or not at all."""
+        if item in self.short:
+            own = self.short[item]
+            runs = np.lib.stride_tricks.sliding_window_view(words, len(own)) if len(own) <= len(words) else np.zeros((0, len(own)))
+            whole = float((runs == own).all(1).any())
+            return whole, whole
+        own = np.isin(self.triples[item], block_triples(words))
         cut = -(-2 * len(own) // 3)
         return tuple(float(part.mean()) if len(part) else 1.0 for part in (own[:cut], own[cut:]))
 
@@ -183,7 +189,7 @@ def leaked_items(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
         def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for part, block in text_blocks(batch, separators=NOT_LETTERS):
+                for part, block in text_blocks(batch, separators=NOT_ALPHANUMERIC):
                     hits = list(shared.value.hits(block))
                     if hits:
                         rows, items, *figures = zip(*hits)
@@ -207,7 +213,7 @@ def drop_leaked(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
 
         def clean(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                for part, block in text_blocks(batch, "lowered", NOT_LETTERS):
+                for part, block in text_blocks(batch, "lowered", NOT_ALPHANUMERIC):
                     keep = np.ones(len(block), bool)
                     keep[[hit[0] for hit in shared.value.hits(block)]] = False
                     yield part.filter(pa.array(keep))

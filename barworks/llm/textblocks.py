@@ -25,6 +25,8 @@ _IS_SEPARATOR = np.zeros(256, bool)
 _IS_SEPARATOR[list(SEPARATORS)] = True
 #: White space, ASCII digits and punctuation: what is left are runs of letters.
 NOT_LETTERS = np.array([b < 128 and not chr(b).isalpha() for b in range(256)])
+#: White space and ASCII punctuation: what is left are runs of letters and digits.
+NOT_ALPHANUMERIC = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
 _KEEP_BYTES = np.array([(1 << (8 * n)) - 1 for n in range(9)], np.uint64)

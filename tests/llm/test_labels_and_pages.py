@@ -100,3 +100,16 @@ def test_leaks_are_found_and_others_left(spark):
     clean = benchmark_leaks.drop_leaked(documents, benchmark)
     assert clean.columns == documents.columns and {r[0] for r in clean.collect()} == {*range(100, 160), 200, 201, 202}
     assert benchmark_leaks.leaked_items(documents, benchmark.limit(0)).count() == 0
+
+
+def test_short_items_leak_only_as_a_whole(spark):
+    items = [(0, "What is 12 + 7?"), (1, "31415 / 9265"), (2, "Define entropy."), (3, "271828"), (4, "?"), (5, None)]
+    docs = [
+        (0, "He asked: what is 12 + 7? Nobody knew."), (1, "the sum 31415/9265 again"), (2, "now define entropy"), (3, "number 271828 it is"),
+        (10, "This is what it is, and what is more, 7 of 12 agree."), (11, "9265 and 31415"), (12, "entropy is hard to define"), (13, "271 828"),
+    ]
+    documents = spark.createDataFrame(docs, "doc_id long, text string")
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    found = {(r["doc_id"], r["item_id"]) for r in benchmark_leaks.leaked_items(documents, benchmark).collect()}
+    assert found == {(k, k) for k in range(4)}
+    assert {r[0] for r in benchmark_leaks.drop_leaked(documents, benchmark).collect()} == {10, 11, 12, 13}
