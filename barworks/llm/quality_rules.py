@@ -25,9 +25,9 @@ from barworks.llm.textblocks import SEPARATORS, TextBlock, WordCache, is_separat
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 #: A figure is refused beyond this many robust standard deviations from the median of its language.
-WIDTH = 6.0
+WIDTH = 3.0
 #: Least half-width of each band, so that a very uniform language does not refuse harmless texts.
-LEAST_CHARS_PER_TOKEN = 0.05  # share of the median
+LEAST_CHARS_PER_TOKEN = 0.03  # share of the median
 LEAST_BYTE_SHARE = 0.05
 LEAST_ENTROPY = 0.75  # bits
 

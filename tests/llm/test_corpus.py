@@ -78,6 +78,15 @@ def test_quality_figures_match_a_plain_count(documents, rows, empty):
     assert kept.columns == documents.columns and 0 < kept.count() < len(rows)
 
 
+def test_bands_refuse_most_debris_and_little_else(spark, data_root):
+    read = lambda table: spark.read.parquet(f"{data_root}/sf0.01/{table}.parquet")
+    verdicts = quality_rules.quality_verdicts(read("documents")).where("not base_failed")
+    rows = verdicts.join(read("labels"), "doc_id").select("quality", "kept").collect()
+    poor, good = ([r["kept"] for r in rows if r["quality"] == k] for k in (0, 1))
+    assert len(poor) > 10 and sum(poor) < len(poor) / 3
+    assert len(good) > 100 and good.count(False) < 0.03 * len(good)
+
+
 def test_shards_are_even_and_gapless(documents, rows, empty):
     placed = kd_shards.document_shards(documents, 4).collect()
     assert Counter((r["doc_id"], r["size"], r["text_crc32"]) for r in placed) == Counter(
