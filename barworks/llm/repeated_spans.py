@@ -9,8 +9,8 @@ only sampled suffixes are compared, and the others are merged in afterwards:
    behind them. About one byte in a hundred is an anchor.
 2. Anchors are grouped by the text behind them (``prefix``). A single one ends the search for all strings around it.
 3. The strings that share an anchor form a ``unit``. Equal units repeat as a whole, which settles the inside of long repeats.
-4. At the edges of repeats only a part of a unit repeats. There, one unit of each kind is
-   compared string by string.
+4. At the edges of repeats only a part of a unit repeats. There, the strings of one unit of each kind are
+   counted by their hashes. However many texts share a passage, no task needs all of them.
 """
 
 from __future__ import annotations
@@ -24,7 +24,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barworks.ordering import staged
-from barworks.llm.shingle_join import key_runs
 from barworks.llm.textblocks import TextBlock, mix, text_blocks
 
 
@@ -71,24 +70,33 @@ def anchor_table(texts: DataFrame, length: int) -> DataFrame:
     return texts.mapInArrow(find, "text_key long, first int, last int, prefix long, unit long")
 
 
-def repeated_starts(units: list[bytes], times: list[int], length: int) -> list[tuple[int, int, int]]:
-    """For units with one anchor text: unit, first and last start of each run of strings that occur twice or more."""
-    from xxhash import xxh3_64_intdigest as digest
+def string_table(pieces: DataFrame, length: int) -> DataFrame:
+    """text_key, first, times, start and string (a hash) of every string of ``length`` bytes in some units."""
 
-    strings = [[digest(unit[k : k + length]) for k in range(len(unit) - length + 1)] for unit in units]
-    counts = [len(s) for s in strings]
-    _, which = np.unique(np.fromiter((x for s in strings for x in s), np.uint64), return_inverse=True)
-    occurs = np.bincount(which, weights=np.repeat(times, counts))[which] > 1
-    owner, place = np.repeat(np.arange(len(units)), counts), np.concatenate([np.arange(n) for n in counts])
-    found = np.flatnonzero(occurs)
-    breaks = np.flatnonzero((np.diff(found) > 1) | (np.diff(owner[found]) > 0)) + 1
-    return [(int(owner[run[0]]), int(place[run[0]]), int(place[run[-1]])) for run in np.split(found, breaks) if len(run)]
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        from xxhash import xxh3_64_intdigest as digest
+
+        for batch in batches:
+            for low in range(0, batch.num_rows, 1000):
+                part = batch.slice(low, 1000)
+                strings = [[digest(unit[k : k + length]) for k in range(len(unit) - length + 1)] for unit in part.column(3).to_pylist()]
+                counts = np.fromiter(map(len, strings), np.int64, len(strings))
+                owner = np.repeat(np.arange(len(strings)), counts)
+                place = np.arange(len(owner)) - (np.cumsum(counts) - counts)[owner]
+                text_key, first, times = (part.column(k).take(pa.array(owner)) for k in range(3))
+                hashes = np.fromiter((x for own in strings for x in own), np.uint64, len(owner))
+                yield pa.RecordBatch.from_arrays(
+                    [text_key, first, times, pa.array((first.to_numpy() + place).astype(np.int32)), pa.array(hashes.view(np.int64))],
+                    names=["text_key", "first", "times", "start", "string"],
+                )
+
+    return pieces.select("text_key", "first", "times", "piece").mapInArrow(find, "text_key long, first int, times long, start int, string long")
 
 
 def _edge_spans(texts: DataFrame, units: DataFrame, length: int) -> DataFrame:
     """text_key, start and end of the parts of single units that repeat in another unit around the same anchor text."""
-    kinds = units.groupBy("prefix").agg(F.count("*").alias("kinds")).where("kinds > 1")
-    mixed = units.join(kinds.select("prefix"), "prefix")
+    kinds = units.groupBy("prefix").agg(F.count("*").alias("kinds")).where("kinds > 1").select("prefix")
+    mixed = units.join(staged(kinds, "anchors"), "prefix")
     wanted = mixed.groupBy("text_key").agg(F.collect_list(F.struct("prefix", "unit", "first", "last", "times")).alias("units"))
     piece = F.substring(F.encode("text", "UTF-8"), F.col("u.first") + 1, F.col("u.last") - F.col("u.first") + length)
     pieces = (
@@ -97,17 +105,11 @@ def _edge_spans(texts: DataFrame, units: DataFrame, length: int) -> DataFrame:
         .groupBy("prefix", "unit").agg(F.any_value("own").alias("own")).select("prefix", "own.*")
     )
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in key_runs(batches, ["prefix"]):
-            keys, first, times = (group[c].to_pylist() for c in ("text_key", "first", "times"))
-            runs = [r for r in repeated_starts(group["piece"].to_pylist(), times, length) if times[r[0]] == 1]
-            if runs:
-                spans = [(keys[u], first[u] + low, first[u] + high + length) for u, low, high in runs]
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(x, t) for x, t in zip(zip(*spans), (pa.int64(), pa.int32(), pa.int32()))], names=["text_key", "start", "end"]
-                )
-
-    return pieces.repartition("prefix").sortWithinPartitions("prefix").mapInArrow(compare, "text_key long, start int, end int")
+    strings = string_table(pieces, length)
+    again = strings.groupBy("string").agg(F.sum("times").alias("n")).where("n > 1").select(F.col("string").alias("again"))
+    found = strings.where("times = 1").join(again, F.col("string") == F.col("again"))
+    # all strings of a unit hold its anchor, so the repeated ones together cover one span
+    return found.groupBy("text_key", "first").agg(F.min("start").alias("start"), (F.max("start") + length).alias("end")).drop("first")
 
 
 def repeated_spans(documents: DataFrame, length: int) -> DataFrame:
@@ -115,7 +117,8 @@ def repeated_spans(documents: DataFrame, length: int) -> DataFrame:
     texts = documents.where(F.octet_length("text") >= length).select(F.xxhash64("text").alias("text_key"), "text")
     found = staged(anchor_table(texts, length), "anchors")
     again = found.groupBy("prefix").agg(F.count("*").alias("n")).where("n > 1").select("prefix")
-    shared = staged(found.join(again, "prefix"), "anchors")
+    # read back from files, since Spark only splits a frequent prefix among tasks if the join reads no aggregation
+    shared = staged(found.join(staged(again, "anchors"), "prefix"), "anchors")
     units = staged(
         shared.groupBy("prefix", "unit").agg(F.count("*").alias("times"), F.min(F.struct("text_key", "first", "last")).alias("one"))
         .select("prefix", "unit", "times", "one.*"), "anchors",

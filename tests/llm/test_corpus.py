@@ -158,6 +158,18 @@ def test_repeated_strings_go_exactly(documents, rows, empty, length):
     assert repeated_spans.drop_repeats(documents, length).columns == documents.columns
 
 
+def test_texts_around_one_passage_are_not_gathered(spark):
+    rng = random.Random(4)
+    noise = lambda: "".join(rng.choices("abcdefgh ", k=150))
+    passage = noise()
+    documents = spark.createDataFrame([(k, noise() + "<" + passage + ">" + noise()) for k in range(300)], "doc_id long, text string")
+    spans = repeated_spans.repeated_spans(documents, 60)
+    plan = spans._jdf.queryExecution().optimizedPlan().toString()
+    assert "RepartitionByExpression" not in plan  # would deal all places with one anchor text to one task
+    found = [repeated_spans.merged(r["spans"]) for r in spans.collect()]
+    assert len(found) == 300 and all(len(runs) == 1 and runs[0][0] <= 151 and runs[0][1] >= 301 for runs in found)
+
+
 def test_token_files_give_back_the_ids(spark, documents, rows, empty):
     from tokenizers import Tokenizer
 
