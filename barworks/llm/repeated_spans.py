@@ -170,17 +170,28 @@ def removal_report(documents: DataFrame, length: int = 400) -> DataFrame:
     return joined.mapInArrow(report, f"doc_id {id_type}, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
 
 
-def drop_repeats(documents: DataFrame, length: int = 250) -> DataFrame:
-    """The documents without their repeated strings, other columns as they were.
+def whole_words(text: bytes, start: int, end: int) -> int:
+    """How many words of a text lie in a span; one that the span cuts in two does not count."""
+    inner = lambda k: 0 < k < len(text) and all(b > 127 or chr(b).isalnum() for b in text[k - 1 : k + 1])
+    return len(text[start:end].split()) - inner(start) - inner(end)
 
+
+def drop_repeats(documents: DataFrame, length: int = 250, words: int = 50) -> DataFrame:
+    """The documents without repeated passages of over ``words`` words or of ``length`` bytes, other columns as they were.
+
+    The search is for strings as short as that many words can be, one letter each. Passages of long words, or in scripts
+    without spaces, are found by their bytes.
     Characters cut by a removal go as a whole. Documents without any word left are dropped. ``n_chars`` follows the new text.
     """
-    spans = repeated_spans(documents, length)
+    spans = repeated_spans(documents, min(length, 2 * words + 1))
+
+    def long_runs(text: bytes, found: list[dict]) -> list[tuple[int, int]]:
+        return [(a, b) for a, b in merged(found) if b - a >= length or whole_words(text, a, b) > words]
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             pairs = zip(batch.column(1).to_pylist(), batch.column(2).to_pylist())
-            texts = [kept_parts(text.encode(), merged(found)).decode(errors="ignore") if found else text for text, found in pairs]
+            texts = [kept_parts(text.encode(), long_runs(text.encode(), found)).decode(errors="ignore") if found else text for text, found in pairs]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], names=["row", "kept"])
 
     others = F.struct(*[F.lit(None).alias(c) if c == "text" else F.col(c) for c in documents.columns]).alias("row")

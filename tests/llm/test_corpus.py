@@ -170,6 +170,20 @@ def test_texts_around_one_passage_are_not_gathered(spark):
     assert len(found) == 300 and all(len(runs) == 1 and runs[0][0] <= 151 and runs[0][1] >= 301 for runs in found)
 
 
+def test_repeated_passage_of_51_short_words_goes(spark):
+    rng = random.Random(6)
+    prose = lambda n: " ".join("".join(rng.choices("abcdefgh", k=rng.randint(1, 3))) for _ in range(n))
+    long, short = prose(51), prose(45)
+    assert 101 <= len(short) < len(long) < 250
+    own = [[f"{prose(60)}\n", f"\n{prose(60)}"] for _ in range(4)]
+    rows = [(k, (long if k < 2 else short).join(own[k])) for k in range(4)]
+    kept = dict(repeated_spans.drop_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect())
+    for k in range(2):  # characters next to the passage may be equal by chance, and go with it
+        before, after = own[k]
+        assert long not in kept[k] and kept[k].startswith(before[:-9]) and kept[k].endswith(after[9:]) and len(kept[k]) <= len(before + after)
+    assert all(kept[k] == rows[k][1] for k in (2, 3))
+
+
 def test_token_files_give_back_the_ids(spark, documents, rows, empty):
     from tokenizers import Tokenizer
 
