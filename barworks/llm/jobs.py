@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barworks.llm import (
     benchmark_leaks,
+    fill_in_middle,
+    importance_sampling,
     kd_shards,
     page_text,
     piece_transducer,
@@ -15,6 +18,7 @@ from barworks.llm import (
     shingle_join,
     token_grammar,
     toxicity,
+    window_packing,
 )
 
 
@@ -70,3 +74,20 @@ def piece_encoding(spark: SparkSession, folder: str) -> DataFrame:
 def removal_report(spark: SparkSession, folder: str) -> DataFrame:
     """What remains of every document once strings of 400 bytes that occur twice are gone."""
     return repeated_spans.removal_report(read(spark, folder, "documents"))
+
+
+def importance_draw(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents, drawn by how much their words are like those of the benchmark; all with weight and score."""
+    return importance_sampling.draw_documents(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+
+
+def packed_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """Every piece of every document with its place in the training windows of 1,024 tokens."""
+    return window_packing.pack_documents(read(spark, folder, "documents")).drop("ids")
+
+
+def middle_last(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as a fill-in-the-middle text: its form, its cuts, and hashes of the output and of the text restored from it."""
+    transformed = fill_in_middle.fill_in_middle(read(spark, folder, "documents"))
+    restored = fill_in_middle.restore_documents(transformed)
+    return restored.withColumn("restored_sha256", F.sha2("text", 256)).drop("output", "text")

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from barworks.llm.textblocks import TextBlock, WordCache, is_separator, text_blocks, tokenizer_file
+from barworks.llm.textblocks import SpacedWords, WordCache, text_blocks, tokenizer_file
 
 #: The mark that stands for a space in a vocabulary. In a text it is an ordinary character, spelled in bytes.
 SPACE_MARK = "▁"
@@ -96,20 +96,6 @@ def piece_weight(rank: float) -> float:
     return 4.0 + math.log(rank + 50)
 
 
-class SpacedWords(TextBlock):
-    """Texts cut before each run of white space, so that a word carries the white space before it."""
-
-    def __init__(self, block: TextBlock):
-        self.data, self.bounds = block.data, block.bounds
-        space = is_separator(block.data)
-        cuts = space.copy()
-        cuts[1:] &= ~space[:-1]
-        cuts[self.bounds[self.bounds < len(cuts)]] = True
-        self.starts = np.flatnonzero(cuts)
-        self.ends = np.append(self.starts[1:], len(cuts))
-        self.first = np.searchsorted(self.starts, self.bounds)
-
-
 def encode_documents(documents: DataFrame, model: str | None = None) -> DataFrame:
     """doc_id, ids, n_tokens and exact (whether decoding the ids gives the text back) of every document.
 

@@ -27,6 +27,9 @@ _IS_SEPARATOR[list(SEPARATORS)] = True
 NOT_LETTERS = np.array([b < 128 and not chr(b).isalpha() for b in range(256)])
 #: White space and ASCII punctuation: what is left are runs of letters and digits.
 NOT_ALPHANUMERIC = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
+#: The UTF-8 bytes of white space outside ASCII, besides U+2000 to U+200A.
+_WIDE_TWO = (0xC285, 0xC2A0)
+_WIDE_THREE = (0xE19A80, 0xE280A8, 0xE280A9, 0xE280AF, 0xE2819F, 0xE38080)
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[ord("A") : ord("Z") + 1] += 32
 _KEEP_BYTES = np.array([(1 << (8 * n)) - 1 for n in range(9)], np.uint64)
@@ -107,6 +110,33 @@ class TextBlock:
         return joined, starts
 
 
+def after_wide_space(data: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Whether white space that is no separator, such as a no-break space, stands just before each place."""
+    last, middle, first = (data[np.maximum(at - k, 0)].astype(np.int32) for k in (1, 2, 3))
+    three = first << 16 | middle << 8 | last
+    general = (three >= 0xE28080) & (three <= 0xE2808A)
+    return general | np.isin(three, _WIDE_THREE) | np.isin(three & 0xFFFF, _WIDE_TWO) | (last >= 0x1C) & (last <= 0x1F)
+
+
+class SpacedWords(TextBlock):
+    """Texts cut before each run of white space, so that a word carries the white space before it.
+
+    A run of mixed white space is never cut, so tokenizers split each word as they do inside its text.
+    """
+
+    def __init__(self, block: TextBlock):
+        self.data, self.bounds = block.data, block.bounds
+        space = is_separator(block.data)
+        cuts = space.copy()
+        cuts[1:] &= ~space[:-1]
+        places = np.flatnonzero(cuts)
+        cuts[places[after_wide_space(self.data, places)]] = False
+        cuts[self.bounds[self.bounds < len(cuts)]] = True
+        self.starts = np.flatnonzero(cuts)
+        self.ends = np.append(self.starts[1:], len(cuts)) if len(cuts) else self.starts
+        self.first = np.searchsorted(self.starts, self.bounds)
+
+
 def text_blocks(
     batch: pa.RecordBatch, column: str = "text", separators: np.ndarray = _IS_SEPARATOR
 ) -> Iterator[tuple[pa.RecordBatch, TextBlock]]:
