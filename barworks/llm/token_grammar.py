@@ -40,7 +40,7 @@ _PLAIN = re.compile(r"[!-&(-~À-ÖØ-öø-ÿ]+")
 _PARTS = re.compile(r"[a-zà-öø-ÿß]+|[0-9]|[^a-zà-öø-ÿß0-9]+")
 
 
-def _byte_letters() -> dict[int, str]:
+def byte_letters() -> dict[int, str]:
     """The character that byte-level vocabularies use for each byte: printable ones as they are, the others from U+0100 on."""
     printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
     others = iter(range(256, 512))
@@ -59,7 +59,7 @@ def word_encoder(path: str) -> Callable[[list[str]], list[list[int]]]:
     tokenizer = Tokenizer.from_file(path)
     usual = json.dumps(_PATTERN) in json.dumps(json.loads(tokenizer.to_str())["pre_tokenizer"])
     lower = "Lowercase" in json.dumps(json.loads(tokenizer.to_str())["normalizer"])
-    letters, known = _byte_letters(), {}
+    letters, known = byte_letters(), {}
     added = [re.escape(token.content) for token in tokenizer.get_added_tokens_decoder().values()]
     has_added = re.compile("|".join(added) or r"(?!)", re.I).search
 

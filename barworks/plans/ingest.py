@@ -24,15 +24,11 @@ from barworks.operators.payloads import (
     typed_entries,
     verdicts,
 )
-from barworks.operators.store import first_offers, max_id, new_bars, next_ids
+from barworks.operators.store import first_offers, new_bars, next_ids
 from barworks.ordering import staged
-from barworks.plans.store import BarStore
-from barworks.schema import STORED_BAR_COLUMNS
+from barworks.plans.store import RUN_COLUMN, BarStore
 from barworks.storage import is_finished, mark_finished
 
-#: Tasks that share the rows of one day when all days are written at once.
-TASKS_PER_DAY = 4
-
 
 def assemble_report(requests: DataFrame, verdict: DataFrame, saved: DataFrame) -> DataFrame:
     """One row per request: request_seq, symbol as requested, rows_saved, status, error.
@@ -120,7 +116,7 @@ def ingest(
     # Offers cover recent dates; stored keys before the earliest offer cannot clash.
     earliest = offers.agg(F.min("date")).first()[0]
     fresh = winners.join(store.keys(exclude_run=run_id, since=earliest), ["symbol", "date"], "left_anti")
-    store.write_run(with_stored_ids(fresh, store), run_id)
+    store.write_run(with_stored_ids(fresh, store, [run_id]), run_id)
     if stop_after == "append":
         return paths
 
@@ -130,11 +126,14 @@ def ingest(
     return paths
 
 
-def with_stored_ids(new: DataFrame, store: BarStore) -> DataFrame:
-    """``new`` with the ids its bars already have in the store, from an earlier attempt of their run, or else new ids."""
-    earlier = store.bars().select("symbol", "date", F.col("id").alias("_stored_id"))
+def with_stored_ids(new: DataFrame, store: BarStore, runs: list[str]) -> DataFrame:
+    """``new`` with the ids that an earlier attempt of ``runs`` gave its bars, or else new ids.
+
+    Only the runs' own partitions are read, which hold nothing at a first attempt.
+    """
+    earlier = store.read().where(F.col(RUN_COLUMN).isin(runs)).select("symbol", "date", F.col("id").alias("_stored_id"))
     known = new.join(earlier, ["symbol", "date"], "left")
-    return known.withColumn("id", F.coalesce("_stored_id", next_ids(known, max_id(store.bars())))).drop("_stored_id")
+    return known.withColumn("id", F.coalesce("_stored_id", next_ids(known, store.last_id()))).drop("_stored_id")
 
 
 def append_new_bars(
@@ -153,7 +152,7 @@ def append_new_bars(
     step, run = f"{step}-{attempt}", run_id if attempt == 1 else f"{run_id}-{attempt}"
     new_bars(candidates, store.keys(exclude_run=run)).write.mode("overwrite").parquet(step)
     offered = spark.read.parquet(step)
-    store.write_run(with_stored_ids(offered, store), run)
+    store.write_run(with_stored_ids(offered, store, [run]), run)
     mark_finished(spark, step)
     return offered.agg(F.count(F.lit(1)).alias("rows_inserted"))
 
@@ -206,30 +205,29 @@ def ingest_all_days(
     typed_entries(responses, keep_failed=True).write.mode("overwrite").parquet(f"{base}/entries")
     # Responses without a request row belong to no day and are never taken.
     entries = spark.read.parquet(f"{base}/entries")
-    write_days(refused(entries).distinct().join(days, "request_seq"), "request_seq", f"{base}/quarantine")
+    write_days(refused(entries).distinct().join(days, "request_seq"), f"{base}/quarantine")
 
-    runs = days.select(F.concat(F.lit("day-"), F.col("day").cast("string")).alias("ingest_run")).distinct()
+    runs = [day_run_id(r.day) for r in days.select("day").distinct().collect()]  # one per calendar day
     offers = accepted(entries).join(days, "request_seq")
     earliest = offers.agg(F.min("date")).first()[0]
-    stored = store.read().where(F.col("date") >= F.lit(earliest).cast("date")).join(runs, "ingest_run", "left_anti")
     winners = first_offers(offers, ["day", "request_seq"])
+    stored = store.keys(exclude_run=runs, since=earliest)
     winners.join(stored, ["symbol", "date"], "left_anti").write.mode("overwrite").parquet(f"{base}/new_bars")
     fresh = spark.read.parquet(f"{base}/new_bars")
-    with_ids = with_stored_ids(fresh, store).withColumn("ingest_run", F.concat(F.lit("day-"), F.col("day").cast("string")))
-    write_days(with_ids.select(*STORED_BAR_COLUMNS, "request_seq", "ingest_run"), "symbol", store.path, "ingest_run")
+    run_of_day = F.concat(F.lit(day_run_id("")), F.col("day").cast("string"))
+    store.write_runs(with_stored_ids(fresh, store, runs).withColumn(RUN_COLUMN, run_of_day), runs)
 
     report = assemble_report(requests, verdicts(entries), fresh).join(days, "request_seq")
-    write_days(report, "request_seq", f"{base}/reports")
+    write_days(report, f"{base}/reports")
     return spark.read.parquet(f"{base}/reports")
 
 
-def write_days(rows: DataFrame, spread_by: str, path: str, day: str = "day") -> None:
-    """Replace the partitions of the days in ``rows``. Each day is written by several tasks, dealt by ``spread_by``."""
+def write_days(rows: DataFrame, path: str) -> None:
+    """Replace the partitions of the days in ``rows``. Spark splits large days among tasks and joins small ones."""
     (
-        rows.repartition(day, F.pmod(F.hash(spread_by), F.lit(TASKS_PER_DAY)))
-        .sortWithinPartitions(day, spread_by)
+        rows.hint("rebalance", "day")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(day)
+        .partitionBy("day")
         .parquet(path)
     )

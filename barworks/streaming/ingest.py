@@ -106,7 +106,7 @@ class StreamIngest:
         winners = first_offers(offers, ARRIVAL_ORDER)
         earliest = offers.agg(F.min("date")).first()[0]
         fresh = winners.join(self.store.keys(exclude_run=run_id, since=earliest), ["symbol", "date"], "left_anti")
-        self.store.write_run(with_stored_ids(fresh, self.store), run_id)
+        self.store.write_run(with_stored_ids(fresh, self.store, [run_id]), run_id)
         fresh = self.store.run_bars(run_id)
 
         responses = verdicts(entries)
