@@ -13,15 +13,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barworks.jobs import tables
-from barworks.operators import payloads, quality, store
+from barworks.operators import payloads, quality, store, studies
 from barworks.plans import analysis as analysis_plan
 from barworks.plans import ingest as ingest_plan
 from barworks.plans.store import BarStore
+from barworks.sources import fetch
 from barworks.storage import run_folder
 
 # Processing time stamped on new bars by the audit_columns job.
 AUDIT_RUN_TIME = datetime(2025, 1, 2, 0, 0, 0, tzinfo=timezone.utc)
 
+#: Where a replay would ask; nothing is sent there.
+REPLAY_URL = "https://quotes.invalid"
+
 
 def _fresh_store(spark: SparkSession, data_dir: str, folder: str) -> BarStore:
     return BarStore.create(spark, f"{folder}/price_bars", tables.bars(spark, data_dir))
@@ -139,11 +143,51 @@ def incremental_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(changes_path)
 
 
-def scheduled_daily_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest each UTC day of requests in day order; the final store with each bar's source request."""
+def fetch_quotes_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fetch every request through a transport that replays its saved response, and return the newly saved copy."""
+    asked = fetch.with_saved_responses(tables.requests(spark, data_dir), tables.responses(spark, data_dir))
+    path = f"{run_folder(spark, 'fetch')}/responses"
+    saved = fetch.fetch_once(asked, path, base_url=REPLAY_URL, api_key="", partitions=None, retries=0, connect=fetch.replay)
+    return saved.select("request_seq", "symbol", "http_status", "body")
+
+
+def restate_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correct stored bars that were revised since, and return the correction log; the analysis follows the corrected store."""
+    folder = run_folder(spark, "restate")
+    bar_store = _fresh_store(spark, data_dir, folder)
+    return analysis_plan.restate_bars(
+        spark, bar_store, payloads.accepted_entries(tables.responses(spark, data_dir)), f"{folder}/{analysis_plan.ANALYSIS_TABLE}", f"{folder}/restated/run-1"
+    )
+
+
+def compact_store(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the files that daily ingests left in the bar store, and return its bars as read back."""
+    bar_store = _daily_store(spark, data_dir)
+    bar_store.compact()
+    return bar_store.bars()
+
+
+def signal_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest the new bars, and return an alert for every symbol whose newest signal changed."""
+    folder = run_folder(spark, "alerts")
+    bar_store = _fresh_store(spark, data_dir, folder)
+    run = _ingest(spark, data_dir, folder, bar_store, "run-1")
+    # Alerts compare the store with and without the run's own bars, so a restarted run writes the same ones again.
+    before, after = (analysis_plan.analyze(bars) for bars in (bar_store.bars(exclude_run=run.run_id), bar_store.bars()))
+    path = f"{folder}/alerts/{run.run_id}"
+    studies.signal_alerts(before, after).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def _daily_store(spark: SparkSession, data_dir: str) -> BarStore:
     folder = run_folder(spark, "daily")
     bar_store = _fresh_store(spark, data_dir, folder)
     ingest_plan.ingest_all_days(
         spark, tables.requests(spark, data_dir), tables.responses(spark, data_dir), bar_store, f"{folder}/runs"
     )
-    return bar_store.with_sources()
+    return bar_store
+
+
+def scheduled_daily_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest each UTC day of requests in day order; the final store with each bar's source request."""
+    return _daily_store(spark, data_dir).with_sources()

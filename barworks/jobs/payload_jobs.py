@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from barworks.jobs import tables
 from barworks.operators import payloads, quality
+from barworks.schema import CLEAN_BAR_COLUMNS
 from barworks.storage import run_folder
 
 
@@ -50,8 +51,15 @@ def check_bar_contract(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_bars(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed, valid daily bars, one per request and date."""
-    return payloads.clean_bars(tables.responses(spark, data_dir))
+    """Typed, valid daily bars, one per request and date. Refused entries are written to a quarantine with their reason.
+
+    Bodies are parsed once, into a table of all entries that both are read from.
+    """
+    folder = run_folder(spark, "clean")
+    payloads.typed_entries(tables.responses(spark, data_dir)).write.parquet(f"{folder}/entries")
+    entries = spark.read.parquet(f"{folder}/entries")
+    payloads.refused(entries).distinct().write.parquet(f"{folder}/quarantine")
+    return payloads.accepted(entries).select(*CLEAN_BAR_COLUMNS).distinct()
 
 
 def rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:

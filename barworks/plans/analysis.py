@@ -8,16 +8,21 @@ rewrites just the years those rows fall in.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from barworks.operators.indicators import analyze
+from barworks.operators.indicators import LONG_AVERAGE, MACD_LONG, MACD_SHORT, RSI_PERIOD, SHORT_AVERAGE, analyze, reach
+from barworks.operators.versions import restated_bars
+from barworks.plans.store import BarStore
 from barworks.schema import ANALYSIS_COLUMNS, ANALYSIS_SCHEMA, STORED_BAR_COLUMNS
 from barworks.storage import is_finished, mark_finished
 
 YEAR_COLUMN = "year"
 ANALYSIS_TABLE = "bar_analysis"
+#: Rows before a bar that its indicators read, and days that hold as many of them in a history without gaps.
+HALO_ROWS = reach(SHORT_AVERAGE, LONG_AVERAGE, RSI_PERIOD, MACD_SHORT, MACD_LONG)
+HALO_DAYS = 2 * HALO_ROWS
 
 
 def read_analysis(spark: SparkSession, path: str) -> DataFrame:
@@ -57,17 +62,52 @@ def changed_rows(old: DataFrame, new: DataFrame) -> DataFrame:
     return new.join(old, condition, "left_anti")
 
 
+def rows_to_recompute(bars: DataFrame, first: DataFrame) -> DataFrame:
+    """Stored ``bars`` from each symbol's ``first`` new date on, and as many before it as the widest indicator frame reads.
+
+    ``first`` has symbol and first, the date. Bars long before the earliest of these dates are only read for symbols
+    that lack enough rows since then.
+    """
+    earliest = first.agg(F.min("first")).first()[0]
+    since = F.lit(earliest).cast("date") - HALO_DAYS
+    before = Window.partitionBy("symbol").orderBy(F.desc("date"), F.desc("id"))
+
+    def halo(rows: DataFrame) -> DataFrame:
+        earlier = rows.join(first, "symbol").where(F.col("date") < F.col("first"))
+        return earlier.withColumn("_place", F.row_number().over(before)).where(F.col("_place") <= HALO_ROWS).select(*bars.columns)
+
+    recent = bars.where(F.col("date") >= since)
+    enough = halo(recent).groupBy("symbol").count().where(F.col("count") >= HALO_ROWS)
+    lacking = first.join(enough, "symbol", "left_anti").select("symbol")
+    near = recent if lacking.isEmpty() else recent.union(bars.where(F.col("date") < since).join(lacking, "symbol", "left_semi").select(*bars.columns))
+    later = recent.join(first, "symbol").where(F.col("date") >= F.col("first")).select(*bars.columns)
+    return halo(near).union(later)
+
+
 def incremental_changes(old_analysis: DataFrame, bars: DataFrame, new: DataFrame) -> DataFrame:
     """Analysis rows that change when ``new`` bars join the stored ``bars``.
 
-    Only symbols that receive a new bar can change, so the indicators are
-    recomputed for those symbols alone and compared with their stored rows.
+    Indicators look back only, so nothing changes before a symbol's first new bar. They are
+    recomputed from there on and compared with the stored rows.
+    """
+    first = new.groupBy("symbol").agg(F.min("date").alias("first"))
+    combined = rows_to_recompute(stored_bar_rows(bars), first).unionByName(stored_bar_rows(new))
+    from_first = lambda rows: rows.join(first, "symbol").where(F.col("date") >= F.col("first")).select(*ANALYSIS_COLUMNS)
+    return changed_rows(from_first(old_analysis), from_first(analyze(combined)))
+
+
+def restate_bars(spark: SparkSession, store: BarStore, offers: DataFrame, analysis_path: str, log: str) -> DataFrame:
+    """Give stored bars the values of their newest offers, write each correction to ``log`` and recompute the analysis.
+
+    Returns the log as read back. After a stop, a call with the same ``log`` ends the same corrections.
     """
-    touched = new.select("symbol").distinct()
-    combined = stored_bar_rows(bars).unionByName(stored_bar_rows(new))
-    recomputed = analyze(combined.join(touched, "symbol", "left_semi"))
-    previous = old_analysis.join(touched, "symbol", "left_semi")
-    return changed_rows(previous, recomputed)
+    if not is_finished(spark, log):
+        restated_bars(store.bars(), offers).write.mode("overwrite").parquet(log)
+        mark_finished(spark, log)
+    corrections = spark.read.parquet(log)
+    store.correct(corrections, f"{log}-partitions")
+    overwrite_analysis(spark, store.bars(), analysis_path)
+    return corrections
 
 
 def merge_analysis(spark: SparkSession, path: str, changes_path: str, staging: str) -> None:
