@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Collection, Iterator
+from functools import lru_cache
 from html import unescape
 
 import pyarrow as pa
@@ -35,16 +36,24 @@ LISTS = frozenset("ul ol dl menu table".split())
 ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "td": {"td", "th"}, "th": {"td", "th"}, "tr": {"tr"}}
 #: Elements whose id names their subject, as in a heading "Cookies", not their purpose.
 SUBJECT_IDS = HEADINGS | frozenset("p li dt dd".split())
-SKIPPED_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|adverts?|advertisement|banner|breadcrumbs?|comments?|cookies?|disqus|footer|masthead|menu|modal|nav|navbar|"
-    r"navigation|newsletter|notices?|pagination|popup|promo|related|replies|respond|share|sidebar|site-header|social|sponsored|subscribe|toolbar|widget)(?=$|[\s_-])",
-    re.I,
+#: What classes, ids and roles call elements that are not part of an article, and the words that such names are made up with.
+SKIPPED_WORDS = frozenset(
+    "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments cookie cookies disqus footer masthead menu modal nav navbar "
+    "navigation newsletter notice notices pagination popup promo related replies respond share sidebar social sponsored subscribe toolbar widget".split()
 )
+LAYOUT_WORDS = frozenset(
+    "area article articles bar block bottom box button buttons consent container content desktop entry fixed form global group holder icons inner item "
+    "items left link links list main mobile outer page panel post posts primary right row secondary section side signup site slot sticky story top "
+    "unit wrap wrapper".split()
+)
+COMMENT_WORDS = frozenset("comment comments disqus replies respond".split())
 #: The share of a page's text that shows where its article is.
 MAIN_SHARE = 0.7
+#: Hosts whose paths are sent to all tasks: some 20 MB.
+BROADCAST_HOSTS = 100_000
 
 _MARKUP = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>|<[!?/][^>]*>""", re.S
+    r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:=\s*"[^"]*"|=\s*'[^']*'|[^>])*+)>|<[!?/][^>]*>""", re.S
 )
 _NAMES = re.compile(r"""\b(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 #: A path up to its first article or main element.
@@ -52,18 +61,47 @@ _ARTICLE = re.compile(r"(?:^|>)(?:article|main)(?:\.[^>]*)?>")
 _CLASS = re.compile(r"""\bclass\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
 
 
+class Skip:
+    """An element that is left out, unless it turns out to be the wrapper of the whole page.
+
+    Some sites put each page into one form, or into an element with a name such as ``widget``. Such a wrapper holds at least half of the text
+    that no other element leaves out; one that is only known by its name must also have an article or main element in it.
+    """
+
+    def __init__(self, tag: str, words: frozenset[str]):
+        self.is_form, self.has_article, self.size = tag == "form", False, 0
+        self.can_wrap = self.is_form or (tag not in SKIPPED | {"header"} and not words & COMMENT_WORDS)
+
+    def wraps(self, total: int) -> bool:
+        return self.can_wrap and (self.is_form or self.has_article) and 2 * self.size >= total
+
+
+@lru_cache(maxsize=10_000)
+def skipped_words(names: str) -> frozenset[str]:
+    """The words that make names tell of a menu, advert or the like. All words of a name must fit: not ``has-sidebar`` or ``market-share``."""
+    found: set[str] = set()
+    for name in names.lower().split():
+        words = {w for w in re.split(r"[_-]+", name) if w.strip("0123456789x")}
+        if name == "site-header" or words <= SKIPPED_WORDS | LAYOUT_WORDS:
+            found |= (words & SKIPPED_WORDS) or ({"header"} if name == "site-header" else set())
+    return frozenset(found)
+
+
 def text_blocks_of(html: str) -> list[tuple[str, str]]:
     """Container path and text of each block of a page, in page order."""
-    blocks: list[tuple[str, str]] = []
-    open_tags: list[tuple[str, str, bool]] = []  # tag, path up to it, whether its text is left out
+    blocks: list[tuple[str, str, tuple[Skip, ...]]] = []
+    open_tags: list[tuple[str, str, tuple[Skip, ...]]] = []  # tag, path up to it, elements around it that are left out
     pieces: list[str] = []
     at = 0
 
     def close_block() -> None:
         text = " ".join(unescape("".join(pieces)).split())
         pieces.clear()
-        if text and not (open_tags and open_tags[-1][2]):
-            blocks.append((open_tags[-1][1] if open_tags else "", text))
+        skips = open_tags[-1][2] if open_tags else ()
+        if text and all(skip.can_wrap for skip in skips):
+            blocks.append((open_tags[-1][1] if open_tags else "", text, skips))
+            for skip in skips:
+                skip.size += len(text)
 
     while found := _MARKUP.search(html, at):
         pieces.append(html[at : found.start()])
@@ -91,10 +129,11 @@ def text_blocks_of(html: str) -> list[tuple[str, str]]:
             open_tags.append((tag, *_place(tag, found[3], open_tags)))
     pieces.append(html[at:])
     close_block()
-    return blocks
+    total = sum(len(text) for _, text, _ in blocks)
+    return [(path, text) for path, text, skips in blocks if all(skip.wraps(total) for skip in skips)]
 
 
-def _close(open_tags: list[tuple[str, str, bool]], tags: Collection[str], within: Collection[str]) -> None:
+def _close(open_tags: list[tuple[str, str, tuple[Skip, ...]]], tags: Collection[str], within: Collection[str]) -> None:
     """End the innermost open element of ``tags`` and all inside it, unless one of ``within`` stands between."""
     for k in range(len(open_tags) - 1, -1, -1):
         if open_tags[k][0] in tags:
@@ -104,20 +143,24 @@ def _close(open_tags: list[tuple[str, str, bool]], tags: Collection[str], within
             return
 
 
-def _place(tag: str, attributes: str, open_tags: list[tuple[str, str, bool]]) -> tuple[str, bool]:
-    """The path of containers up to an opened element, and whether its text is left out."""
-    _, path, skipped = open_tags[-1] if open_tags else ("", "", False)
+def _place(tag: str, attributes: str, open_tags: list[tuple[str, str, tuple[Skip, ...]]]) -> tuple[str, tuple[Skip, ...]]:
+    """The path of containers up to an opened element, and the elements around its text that are left out."""
+    _, path, skips = open_tags[-1] if open_tags else ("", "", ())
     if not attributes and tag not in CONTAINERS:
-        return path, skipped
+        return path, skips
     names = " ".join(m[2].strip("\"'") for m in _NAMES.finditer(attributes) if m[1].lower() != "id" or tag not in SUBJECT_IDS)
+    words = skipped_words(names) if tag not in ("html", "body", "article", "main") else frozenset()
+    if tag in ("article", "main"):
+        for skip in skips:
+            skip.has_article = True
     in_article = any(t[0] in ("article", "main") for t in open_tags)
-    skipped = skipped or tag in SKIPPED or (tag == "header" and not in_article)
-    skipped = skipped or (tag not in ("html", "body", "article", "main") and bool(SKIPPED_NAMES.search(names)))
+    if words or tag in SKIPPED or (tag == "header" and not in_article):
+        skips = (*skips, Skip(tag, words))
     if tag not in CONTAINERS:
-        return path, skipped
+        return path, skips
     own = _CLASS.search(attributes)
     classes = sorted({re.sub(r"\d+", "", c) for c in own[1].strip("\"'").split()} - {""}) if own else []
-    return f"{path}{'.'.join([tag, *classes])}>", skipped
+    return f"{path}{'.'.join([tag, *classes])}>", skips
 
 
 def main_container(blocks: list[tuple[str, str]]) -> str:
@@ -171,6 +214,9 @@ def main_text(pages: DataFrame) -> DataFrame:
     winners = votes.groupBy("host").agg(F.max_by("own_path", F.struct("votes", "size", "own_path")).alias("host_path"))
     under = lambda path: F.filter("blocks", lambda b: F.startswith(b["path"], path))
     chosen = F.when(F.size(under(F.coalesce("host_path", F.lit("\n")))) > 0, F.col("host_path")).otherwise(F.col("own_path"))
+    # Pages stay where they are while the hosts are few; beyond that, Spark splits the pages of large hosts among tasks.
+    winners = staged(winners, "pages")
+    winners = F.broadcast(winners) if winners.count() <= BROADCAST_HOSTS else winners
     rows = parsed.join(winners, "host", "left").withColumn("chosen", chosen)
     text = F.array_join(F.transform(under(F.col("chosen")), lambda b: b["text"]), "\n")
     return rows.select("page_id", "url", text.alias("text")).withColumn("n_chars", F.char_length("text").cast("long"))

@@ -86,6 +86,20 @@ def test_named_lists_and_paragraphs_are_left_out():
     assert [text for _, text in page_text.text_blocks_of(html)] == ["Cookies", "One", "two", "three", "four", "five", "six"]
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        '<div class="content has-sidebar">%s</div>', '<div class="entry no-comments">%s</div>', '<article><div class="market-share-report">%s</div></article>',
+        '<article><section class="social-history">%s</section></article>', '<form id="aspnetForm"><div class="top menu">no</div><div>%s</div></form>',
+        '<div class="widget"><article>%s</article></div>', '<p class="a"">%s</p>', "<p title='it''s'>%s",
+    ],
+)
+def test_articles_in_odd_markup_stay_and_adverts_go(page):
+    around = '<nav>no</nav>{}<div class="cookie-notice">no</div><div id="ad_slot-12">no</div><form>no</form><section class="comments"><article>no</article></section>'
+    html = around.format(page % ("The article itself. " * 3 + '<div class="share-buttons">no</div><aside>no</aside>'))
+    assert [text for _, text in page_text.text_blocks_of(html)] == [("The article itself. " * 3).strip()]
+
+
 def test_leaks_are_found_and_others_left(spark):
     rng = random.Random(2)
     words = ["".join(rng.choices("abcdefghiklmnorstu", k=7)) for _ in range(3000)]
