@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barworks.ordering import staged
+from barworks.llm.shingle_join import broadcast_if_small
 from barworks.llm.textblocks import SEPARATORS, TextBlock, WordCache, is_separator, mix, text_blocks, tokenizer_file
 
 MIN_WORDS = 50
@@ -156,7 +157,8 @@ def judge(measured: DataFrame, language: str = "lang", corpus: DataFrame | None
         & (F.col("byte_share") <= F.col("_bytes_median") + F.greatest(WIDTH * F.col("_bytes_spread"), F.lit(LEAST_BYTE_SHARE)))
         & (F.col("token_entropy") >= F.col("_entropy_median") - F.greatest(WIDTH * F.col("_entropy_spread"), F.lit(LEAST_ENTROPY)))
     )
-    verdicts = rows.join(bands, "_band", "left").withColumn("kept", ~F.col("base_failed") & F.coalesce(inside, F.lit(False)))
+    # one row per language: texts stay where they are
+    verdicts = rows.join(broadcast_if_small(staged(bands, "quality")), "_band", "left").withColumn("kept", ~F.col("base_failed") & F.coalesce(inside, F.lit(False)))
     return verdicts.select(*measured.columns, "base_failed", "kept")
 
 
