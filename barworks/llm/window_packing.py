@@ -10,10 +10,7 @@ documents at a time, which bounds its memory.
 
 from __future__ import annotations
 
-import json
-import re
-from collections.abc import Callable, Iterator
-from functools import cache
+from collections.abc import Iterator
 from zlib import crc32
 
 import numpy as np
@@ -23,15 +20,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barworks.llm.textblocks import SpacedWords, WordCache, text_blocks, tokenizer_file
-from barworks.llm.token_grammar import byte_letters
+from barworks.llm.vocabularies import word_encoder
 
 WINDOW = 1024
 #: Tokens that a task packs at once.
 POOL_TOKENS = 1 << 23
 #: The id that ends each document.
 END_ID = 0
-#: How byte-level vocabularies split a text before merging.
-BYTE_LEVEL_SPLITS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
 class OpenWindows:
@@ -95,33 +90,6 @@ def pack(sizes: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray, np.n
     return document, start, length, window, offset
 
 
-@cache  # a Python worker runs many tasks
-def byte_level_encoder(path: str) -> Callable[[list[str]], list[list[int]]]:
-    """A function from texts to their token ids by a byte-level vocabulary file.
-
-    If the ids of the vocabulary are its merge ranks, as is usual, tiktoken encodes with them in a third of the time. Texts that
-    hold an added token such as ``<|endoftext|>`` and other vocabularies go to the tokenizers library.
-    """
-    from tiktoken import Encoding
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_file(path)
-    stated = json.loads(tokenizer.to_str())
-    added = {token.content for token in tokenizer.get_added_tokens_decoder().values()}
-    byte_of = {letter: byte for byte, letter in byte_letters().items()}
-    ranks = {token: i for token, i in stated["model"]["vocab"].items() if token not in added}
-    merged = [ranks["".join(pair)] for pair in stated["model"]["merges"]]
-    splits = {"type": "ByteLevel", "add_prefix_space": False, "use_regex": True}
-    usual = stated["normalizer"] is None and splits.items() <= stated["pre_tokenizer"].items()
-    by_library = lambda texts: [e.ids for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-    if not usual or merged != sorted(merged) or len(merged) + 256 != len(ranks):
-        return by_library
-    spelled = {bytes(map(byte_of.__getitem__, token)): i for token, i in ranks.items()}
-    fast = Encoding("ranks", pat_str=BYTE_LEVEL_SPLITS, mergeable_ranks=spelled, special_tokens={}).encode_ordinary
-    has_added = re.compile("|".join(map(re.escape, added)) or r"(?!)").search
-    return lambda texts: [by_library([text])[0] if has_added(text) else fast(text) for text in texts]
-
-
 def pack_documents(documents: DataFrame, tokenizer: str | None = None, window: int = WINDOW, pool: int = POOL_TOKENS) -> DataFrame:
     """The pieces of all documents: doc_id, start, length, ids, ids_crc32, doc_tokens, sequence_id and offset.
 
@@ -146,7 +114,7 @@ def pack_documents(documents: DataFrame, tokenizer: str | None = None, window: i
         return pa.RecordBatch.from_arrays(columns, names=names), first + int(place.max()) + 1
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cache = WordCache(byte_level_encoder(path))
+        cache = WordCache(word_encoder(path))
         following, held = TaskContext.get().partitionId() << 33, 0
         doc_ids, ids, sizes = [], [], []
         for batch in batches:
