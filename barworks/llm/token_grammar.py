@@ -2,7 +2,7 @@
 
 Documents are tokenised in doc_id order and packed into shards of a bounded number of ids. In
 each shard the most frequent pairs of neighbouring ids are replaced by new symbols,
-again and again, until pairs are rare. A shard stores its symbols, its rules (the pair behind each
+again and again, until no pair occurs ``LEAST_TIMES``. A shard stores its symbols, its rules (the pair behind each
 new symbol), and how many ids each rule expands to. A document's place in the symbols is
 stored too, so one document is decoded without the rest of its shard.
 
@@ -11,10 +11,8 @@ The files are Parquet tables with one row per shard, written and read by Spark.
 
 from __future__ import annotations
 
-import json
-import re
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,73 +20,21 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barworks.ordering import with_total_before
+from barworks.ordering import staged, with_total_before
+from barworks.llm.shingle_join import broadcast_if_small
 from barworks.llm.textblocks import WordCache, text_blocks, tokenizer_file
+from barworks.llm.vocabularies import word_encoder
 from barworks.storage import run_folder
 
 #: The id that ends each document.
 END_ID = 2
-ROUNDS, PAIRS_PER_ROUND, LEAST_TIMES = 4, 256, 8
+#: Pairs replaced at once, and how often a pair must occur to be replaced.
+PAIRS_PER_ROUND, LEAST_TIMES = 2048, 8
 
 SHARD_SCHEMA = (
-    "part int, shard int, base int, doc_ids array<{id_type}>, places array<int>, rules binary, rule_lengths binary, symbols binary"
+    "part int, shard int, n_ids long, base int, doc_ids array<{id_type}>, places array<int>, rules binary, rule_lengths binary, symbols binary"
 )
 
-_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
-#: Words that normalisation only lower-cases, and their parts by ``_PATTERN``.
-_PLAIN = re.compile(r"[!-&(-~À-ÖØ-öø-ÿ]+")
-_PARTS = re.compile(r"[a-zà-öø-ÿß]+|[0-9]|[^a-zà-öø-ÿß0-9]+")
-
-
-def byte_letters() -> dict[int, str]:
-    """The character that byte-level vocabularies use for each byte: printable ones as they are, the others from U+0100 on."""
-    printable = {*range(33, 127), *range(161, 173), *range(174, 256)}
-    others = iter(range(256, 512))
-    return {b: chr(b if b in printable else next(others)) for b in range(256)}
-
-
-def word_encoder(path: str) -> Callable[[list[str]], list[list[int]]]:
-    """A function from words without white space to their token ids.
-
-    Most words are plain letters and punctuation. If the vocabulary splits words by the
-    usual pattern, they go straight to its merge model, which skips the slow part of the library. Words with an added
-    token such as ``<|endoftext|>`` in them do not, since only the library gives it its one id.
-    """
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_file(path)
-    usual = json.dumps(_PATTERN) in json.dumps(json.loads(tokenizer.to_str())["pre_tokenizer"])
-    lower = "Lowercase" in json.dumps(json.loads(tokenizer.to_str())["normalizer"])
-    letters, known = byte_letters(), {}
-    added = [re.escape(token.content) for token in tokenizer.get_added_tokens_decoder().values()]
-    has_added = re.compile("|".join(added) or r"(?!)", re.I).search
-
-    def part_ids(part: str) -> list[int]:
-        spelled = part if part.isascii() else "".join(letters[b] for b in part.encode())
-        return [token.id for token in tokenizer.model.tokenize(spelled)]
-
-    def encode(words: list[str]) -> list[list[int]]:
-        found: list[list[int] | None] = [None] * len(words)
-        hard = []
-        if len(known) > 300_000:
-            known.clear()
-        for k, word in enumerate(words):
-            if usual and lower and _PLAIN.fullmatch(word) and not has_added(word):
-                ids: list[int] = []
-                for part in _PARTS.findall(word.lower()):
-                    own = known.get(part)
-                    if own is None:
-                        own = known[part] = part_ids(part)
-                    ids += own
-                found[k] = ids
-            else:
-                hard.append(k)
-        for k, encoding in zip(hard, tokenizer.encode_batch_fast([words[k] for k in hard], add_special_tokens=False)):
-            found[k] = encoding.ids
-        return found
-
-    return encode
-
 
 def compress(ids: np.ndarray, ends: np.ndarray, base: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Symbols, places and rules of a shard.
@@ -97,19 +43,20 @@ def compress(ids: np.ndarray, ends: np.ndarray, base: int) -> tuple[np.ndarray,
     on are rules. Pairs never reach over the end of a document.
     """
     symbols, places, rules = ids.astype(np.int64), ends.copy(), np.zeros((0, 2), np.int64)
-    for _ in range(ROUNDS):
-        if len(symbols) < 2:
-            break
+    while len(symbols) > 1:
         inside = np.ones(len(symbols) - 1, bool)
         inside[places[places < len(symbols)] - 1] = False
         keys = symbols[:-1] << 32 | symbols[1:]
         slots = (keys * -7046029254386353131 >> 48) & 0xFFFF
         times = np.bincount(slots[inside], minlength=1 << 16)
-        limit = max(LEAST_TIMES, int(np.partition(times, -PAIRS_PER_ROUND)[-PAIRS_PER_ROUND]))
-        near = np.flatnonzero(inside & (times[slots] >= limit))
-        pairs, which, count = np.unique(keys[near], return_inverse=True, return_counts=True)
-        chosen = count >= limit
-        if not chosen.any():
+        often = max(LEAST_TIMES, int(np.partition(times, -PAIRS_PER_ROUND)[-PAIRS_PER_ROUND]))
+        for limit in (often, LEAST_TIMES):  # pairs that share a slot may each be rarer than it
+            near = np.flatnonzero(inside & (times[slots] >= limit))
+            pairs, which, count = np.unique(keys[near], return_inverse=True, return_counts=True)
+            chosen = count >= limit
+            if chosen.any():
+                break
+        else:
             break
         numbers = np.cumsum(chosen) - 1 + base + len(rules)
         at, new = near[chosen[which]], numbers[which][chosen[which]]
@@ -166,10 +113,10 @@ def write_tokens(documents: DataFrame, folder: str, tokenizer: str) -> None:
                 symbols, places, rules = compress(ids, stops + np.arange(1, len(stops) + 1), base)
                 kind = "<u2" if base + len(rules) <= 1 << 16 else "<u4"
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array([part], pa.int32()), pa.array([shard], pa.int32()), pa.array([base], pa.int32()),
+                    [pa.array([part], pa.int32()), pa.array([shard], pa.int32()), pa.array([len(ids)]), pa.array([base], pa.int32()),
                      pa.ListArray.from_arrays(pa.array([0, len(own)], pa.int32()), own.column(0)), pa.array([places.astype(np.int32)]),
                      *(pa.array([x.tobytes()], pa.binary()) for x in (rules.astype("<u4"), rule_lengths(rules, base).astype("<u4"), symbols.astype(kind)))],
-                    names=["part", "shard", "base", "doc_ids", "places", "rules", "rule_lengths", "symbols"],
+                    names=["part", "shard", "n_ids", "base", "doc_ids", "places", "rules", "rule_lengths", "symbols"],
                 )
                 shard += 1
 
@@ -191,7 +138,7 @@ def document_ids(row: dict, k: int) -> np.ndarray:
 
 
 def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
-    """doc_id, part, shard, place, n_tokens and ids_crc32 of every stored document, from its decoded ids."""
+    """doc_id, part, shard, before (ids of the shard before it), n_tokens and ids_crc32 of every stored document, from its decoded ids."""
     stored = spark.read.parquet(folder)
     id_type = stored.schema["doc_ids"].dataType.elementType.simpleString()
 
@@ -209,11 +156,11 @@ def read_tokens(spark: SparkSession, folder: str) -> DataFrame:
                 n = len(places)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_ids")[k].values, pa.array([row["part"]] * n, pa.int32()), pa.array([row["shard"]] * n, pa.int32()),
-                     pa.array(range(n), pa.int32()), pa.array(np.diff(ends), pa.int64()), pa.array(sums, pa.int64())],
-                    names=["doc_id", "part", "shard", "place", "n_tokens", "ids_crc32"],
+                     pa.array(ends[:-1], pa.int64()), pa.array(np.diff(ends), pa.int64()), pa.array(sums, pa.int64())],
+                    names=["doc_id", "part", "shard", "before", "n_tokens", "ids_crc32"],
                 )
 
-    return stored.mapInArrow(decode, f"doc_id {id_type}, part int, shard int, place int, n_tokens long, ids_crc32 long")
+    return stored.mapInArrow(decode, f"doc_id {id_type}, part int, shard int, before long, n_tokens long, ids_crc32 long")
 
 
 def token_index(documents: DataFrame, tokenizer: str | None = None) -> DataFrame:
@@ -224,5 +171,7 @@ def token_index(documents: DataFrame, tokenizer: str | None = None) -> DataFrame
     spark = documents.sparkSession
     folder = run_folder(spark, "tokens")
     write_tokens(documents, folder, tokenizer or tokenizer_file("word_bpe_49k.json"))
-    stored = with_total_before(read_tokens(spark, folder), [], ["part", "shard", "place"], F.col("n_tokens"), "start")
-    return stored.select("doc_id", "start", "n_tokens", "ids_crc32")
+    shards = spark.read.parquet(folder).select("part", "shard", "n_ids")
+    offsets = staged(with_total_before(shards, [], ["part", "shard"], F.col("n_ids"), "offset"), "tokens")
+    stored = read_tokens(spark, folder).join(broadcast_if_small(offsets), ["part", "shard"])
+    return stored.select("doc_id", (F.col("offset") + F.col("before")).alias("start"), "n_tokens", "ids_crc32")

@@ -13,7 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from barworks.llm import kd_shards, piece_transducer, quality_rules, repeated_spans, shingle_join, token_grammar
+from barworks.llm import kd_shards, piece_transducer, quality_rules, repeated_spans, shingle_join, token_grammar, vocabularies
 from barworks.llm.components import components
 from barworks.llm.textblocks import tokenizer_file
 
@@ -205,7 +205,7 @@ def test_added_tokens_have_one_id():
     path = tokenizer_file("word_bpe_49k.json")
     words = ["<|endoftext|>", "<|startoftext|>", "end<|endoftext|>Start", "(<|startoftext|><|endoftext|>)", "<|EndOfText|>", "<|end|>", "plain"]
     whole = Tokenizer.from_file(path)
-    found = token_grammar.word_encoder(path)(words)
+    found = vocabularies.word_encoder(path)(words)
     assert found == [whole.encode(word, add_special_tokens=False).ids for word in words]
     assert found[:2] == [[49407], [49406]] and 49407 in found[2]
 
