@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barworks.ordering import staged
+from barworks.llm.shingle_join import BROADCAST_ROWS, broadcast_if_small
 from barworks.llm.textblocks import TextBlock, mix, text_blocks
 
 
@@ -71,7 +72,7 @@ def anchor_table(texts: DataFrame, length: int) -> DataFrame:
 
 
 def string_table(pieces: DataFrame, length: int) -> DataFrame:
-    """text_key, first, times, start and string (a hash) of every string of ``length`` bytes in some units."""
+    """string (a hash), number and place of every string of ``length`` bytes in some numbered pieces of texts."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from xxhash import xxh3_64_intdigest as digest
@@ -79,46 +80,57 @@ def string_table(pieces: DataFrame, length: int) -> DataFrame:
         for batch in batches:
             for low in range(0, batch.num_rows, 1000):
                 part = batch.slice(low, 1000)
-                strings = [[digest(unit[k : k + length]) for k in range(len(unit) - length + 1)] for unit in part.column(3).to_pylist()]
+                strings = [[digest(unit[k : k + length]) for k in range(len(unit) - length + 1)] for unit in part.column(1).to_pylist()]
                 counts = np.fromiter(map(len, strings), np.int64, len(strings))
                 owner = np.repeat(np.arange(len(strings)), counts)
                 place = np.arange(len(owner)) - (np.cumsum(counts) - counts)[owner]
-                text_key, first, times = (part.column(k).take(pa.array(owner)) for k in range(3))
                 hashes = np.fromiter((x for own in strings for x in own), np.uint64, len(owner))
                 yield pa.RecordBatch.from_arrays(
-                    [text_key, first, times, pa.array((first.to_numpy() + place).astype(np.int32)), pa.array(hashes.view(np.int64))],
-                    names=["text_key", "first", "times", "start", "string"],
+                    [pa.array(hashes.view(np.int64)), part.column(0).take(pa.array(owner)), pa.array(place, pa.int32())], names=["string", "number", "place"]
                 )
 
-    return pieces.select("text_key", "first", "times", "piece").mapInArrow(find, "text_key long, first int, times long, start int, string long")
+    return pieces.select("number", "piece").mapInArrow(find, "string long, number long, place int")
 
 
 def _edge_spans(texts: DataFrame, units: DataFrame, length: int) -> DataFrame:
     """text_key, start and end of the parts of single units that repeat in another unit around the same anchor text."""
     kinds = units.groupBy("prefix").agg(F.count("*").alias("kinds")).where("kinds > 1").select("prefix")
     mixed = units.join(staged(kinds, "anchors"), "prefix")
-    wanted = mixed.groupBy("text_key").agg(F.collect_list(F.struct("prefix", "unit", "first", "last", "times")).alias("units"))
+    wanted = staged(mixed.groupBy("text_key").agg(F.collect_list(F.struct("prefix", "unit", "first", "last", "times")).alias("units")), "anchors")
     piece = F.substring(F.encode("text", "UTF-8"), F.col("u.first") + 1, F.col("u.last") - F.col("u.first") + length)
+    own = F.struct("text_key", "u.first", "u.times", piece.alias("piece")).alias("own")
     pieces = (
-        texts.join(wanted, "text_key").select("text_key", "text", F.explode("units").alias("u"))
-        .select("u.prefix", "u.unit", F.struct("text_key", "u.first", "u.times", piece.alias("piece")).alias("own"))
-        .groupBy("prefix", "unit").agg(F.any_value("own").alias("own")).select("prefix", "own.*")
+        texts.join(broadcast_lists_if_few(wanted, "units"), "text_key").select("text_key", "text", F.explode("units").alias("u"))
+        .select("u.prefix", "u.unit", own).groupBy("prefix", "unit").agg(F.any_value("own").alias("own"))
     )
+    pieces = staged(pieces.select("own.*").withColumn("number", F.monotonically_increasing_id()), "anchors")
 
+    # other places of a unit that occurs several times are spans already, so one piece of each kind tells what repeats
     strings = string_table(pieces, length)
-    again = strings.groupBy("string").agg(F.sum("times").alias("n")).where("n > 1").select(F.col("string").alias("again"))
-    found = strings.where("times = 1").join(again, F.col("string") == F.col("again"))
+    again = strings.groupBy("string").agg(F.count("*").alias("n")).where("n > 1").select("string")
+    single = string_table(pieces.where("times = 1"), length)
     # all strings of a unit hold its anchor, so the repeated ones together cover one span
-    return found.groupBy("text_key", "first").agg(F.min("start").alias("start"), (F.max("start") + length).alias("end")).drop("first")
+    found = single.join(again, "string").groupBy("number").agg(F.min("place").alias("low"), F.max("place").alias("high"))
+    start = F.col("first") + F.col("low")
+    return pieces.join(found, "number").select("text_key", start.alias("start"), (F.col("first") + F.col("high") + length).alias("end"))
+
+
+def broadcast_lists_if_few(rows: DataFrame, lists: str) -> DataFrame:
+    """``rows``, a written table, to be broadcast if its ``lists`` have at most ``BROADCAST_ROWS`` entries together."""
+    entries = rows.agg(F.sum(F.size(lists))).first()[0] or 0
+    return F.broadcast(rows) if entries <= BROADCAST_ROWS else rows
 
 
 def repeated_spans(documents: DataFrame, length: int) -> DataFrame:
-    """text_key (``xxhash64`` of a text) and spans (array of start and end bytes) of all texts with repeats. Spans may overlap."""
+    """text_key (``xxhash64`` of a text) and spans (array of start and end bytes) of all texts with repeats. Spans may overlap.
+
+    Joins with whole texts move none of them while the spans are few; beyond that, texts are shuffled.
+    """
     texts = documents.where(F.octet_length("text") >= length).select(F.xxhash64("text").alias("text_key"), "text")
     found = staged(anchor_table(texts, length), "anchors")
     again = found.groupBy("prefix").agg(F.count("*").alias("n")).where("n > 1").select("prefix")
     # read back from files, since Spark only splits a frequent prefix among tasks if the join reads no aggregation
-    shared = staged(found.join(staged(again, "anchors"), "prefix"), "anchors")
+    shared = staged(found.join(broadcast_if_small(staged(again, "anchors")), "prefix"), "anchors")
     units = staged(
         shared.groupBy("prefix", "unit").agg(F.count("*").alias("times"), F.min(F.struct("text_key", "first", "last")).alias("one"))
         .select("prefix", "unit", "times", "one.*"), "anchors",
@@ -126,7 +138,8 @@ def repeated_spans(documents: DataFrame, length: int) -> DataFrame:
     whole = shared.join(units.where("times > 1").select("prefix", "unit"), ["prefix", "unit"])
     spans = whole.select("text_key", F.col("first").alias("start"), (F.col("last") + length).alias("end"))
     spans = spans.union(_edge_spans(texts, units, length))
-    return spans.groupBy("text_key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    spans = staged(spans.groupBy("text_key").agg(F.collect_set(F.struct("start", "end")).alias("spans")), "anchors")
+    return broadcast_lists_if_few(spans, "spans")
 
 
 def merged(spans: list[dict]) -> list[tuple[int, int]]:
