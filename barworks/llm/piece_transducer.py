@@ -1,7 +1,7 @@
 """SentencePiece segmentation as the shortest path through a weighted transducer.
 
 The transducer reads characters and writes piece ids. It is compiled once from a
-vocabulary: a space is normalised to the mark that pieces begin with, each piece is a chain of arcs that
+merge vocabulary: a space is normalised to the mark that pieces begin with, each piece is a chain of arcs that
 ends with the piece's weight, and a character that no piece covers falls back to its bytes, at
 a high weight. Composed with a text, its cheapest path (sum of weights, the tropical semiring) is the
 text's encoding. Decoding joins the pieces again and gives back every text exactly.
@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,13 +26,17 @@ from barworks.llm.textblocks import SpacedWords, WordCache, text_blocks, tokeniz
 #: The mark that stands for a space in a vocabulary. In a text it is an ordinary character, spelled in bytes.
 SPACE_MARK = "▁"
 BYTE_WEIGHT = 1000.0
+#: Pairs of pieces that a task remembers the rule for.
+MOST_PAIRS = 1_000_000
 
 
 class PieceTransducer:
     """Arcs, weights and outputs of a compiled vocabulary.
 
     Vocabularies made by merging pairs score a piece by its rank only. By Zipf's law the chance of
-    a piece falls with its rank, so its weight is a constant and the logarithm of the rank.
+    a piece falls with its rank, so its weight is a constant and the logarithm of the rank. Not every path is open: a
+    tokenizer of such a vocabulary never writes two pieces side by side that it would have merged in another way. The transducer is composed
+    with that rule, which leaves one path for each text, the one that the tokenizer takes.
     """
 
     def __init__(self, model: str):
@@ -43,14 +48,19 @@ class PieceTransducer:
         self.bytes = [0] * 256
         self.arcs: list[dict[str, int]] = [{}]
         self.output: list[tuple[float, int] | None] = [None]
+        self.texts: list[str] = [""] * size
+        self.ranks: dict[str, float] = {}
+        self.open: dict[int, bool] = {}
         for i in range(size):
             if pieces.is_byte(i):
                 value = int(pieces.id_to_piece(i)[3:-1], 16)
                 self.spelled[i], self.bytes[value] = bytes([value]), i
             elif not (pieces.is_control(i) or pieces.is_unknown(i) or pieces.is_unused(i)):
-                text = pieces.id_to_piece(i).replace(SPACE_MARK, " ")
-                self.spelled[i] = text.encode()
-                self._add(text, piece_weight(-pieces.get_score(i)), i)
+                self.texts[i] = text = pieces.id_to_piece(i).replace(SPACE_MARK, " ")
+                self.spelled[i], self.ranks[text] = text.encode(), -pieces.get_score(i)
+        for i, text in enumerate(self.texts):
+            if text and self.merged(text) == [text]:
+                self._add(text, piece_weight(self.ranks[text]), i)
 
     def _add(self, text: str, weight: float, piece: int) -> None:
         state = 0
@@ -63,21 +73,45 @@ class PieceTransducer:
             state = following
         self.output[state] = (weight, piece)
 
+    def merged(self, text: str) -> list[str]:
+        """A short text with its neighbours merged by rank, the best rank first."""
+        parts, ranks = list(text), self.ranks
+        while len(parts) > 1:
+            rank, at = min((ranks.get(a + b, math.inf), k) for k, (a, b) in enumerate(zip(parts, parts[1:])))
+            if rank == math.inf:
+                break
+            parts[at : at + 2] = [parts[at] + parts[at + 1]]
+        return parts
+
+    def may_follow(self, piece: int, before: int) -> bool:
+        """Whether ``piece`` can stand after ``before``; -1 is a character in bytes or the start of the text."""
+        if before < 0:
+            return True
+        key = before << 32 | piece
+        known = self.open.get(key)
+        if known is None:
+            if len(self.open) >= MOST_PAIRS:
+                self.open.clear()
+            first, second = self.texts[before], self.texts[piece]
+            known = self.open[key] = self.merged(first + second) == [first, second]
+        return known
+
     def encode(self, text: str) -> list[int]:
-        """The piece ids of the cheapest path for ``text``; of equal paths, the one with the longest last piece."""
-        arcs, output, n = self.arcs, self.output, len(text)
+        """The piece ids of the cheapest open path for ``text``."""
+        arcs, output, is_open, n = self.arcs, self.output, self.open.get, len(text)
         cost, back = [0.0] + [math.inf] * n, [(0, -1)] * (n + 1)
         for start in range(n):
-            so_far, state, covered = cost[start], 0, False
-            for end in range(start, n):
-                state = arcs[state].get(text[end])
-                if state is None:
-                    break
+            so_far, state, end, before = cost[start], arcs[0].get(text[start]), start, back[start][1]
+            covered = state is not None and output[state] is not None
+            while state is not None:
+                end += 1
                 found = output[state]
-                if found is not None:
-                    covered = covered or end == start
-                    if so_far + found[0] < cost[end + 1]:
-                        cost[end + 1], back[end + 1] = so_far + found[0], (start, found[1])
+                if found is not None and so_far + found[0] < cost[end]:
+                    piece = found[1]
+                    known = before < 0 or is_open(before << 32 | piece)
+                    if known or known is None and self.may_follow(piece, before):
+                        cost[end], back[end] = so_far + found[0], (start, piece)
+                state = arcs[state].get(text[end]) if end < n else None
             if not covered and so_far + BYTE_WEIGHT < cost[start + 1]:
                 cost[start + 1], back[start + 1] = so_far + BYTE_WEIGHT, (start, -1)
         ids: list[int] = []
@@ -92,6 +126,11 @@ class PieceTransducer:
         return b"".join(self.spelled[i] for i in ids).decode()[1:]
 
 
+@cache  # a Python worker runs many tasks
+def compiled(model: str) -> PieceTransducer:
+    return PieceTransducer(model)
+
+
 def piece_weight(rank: float) -> float:
     return 4.0 + math.log(rank + 50)
 
@@ -106,7 +145,7 @@ def encode_documents(documents: DataFrame, model: str | None = None) -> DataFram
     text = F.when(F.length("text") > 0, F.concat(F.lit(" "), "text")).alias("text")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        transducer = PieceTransducer(model)
+        transducer = compiled(model)
         cache = WordCache(lambda words: [transducer.encode(w) for w in words])
         spelled = np.frombuffer(b"".join(transducer.spelled), np.uint8)
         lengths = np.fromiter(map(len, transducer.spelled), np.int64)
@@ -137,7 +176,7 @@ def decode_documents(encoded: DataFrame, model: str | None = None) -> DataFrame:
     model = model or tokenizer_file("piece_bpe_32k.model")
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        transducer = PieceTransducer(model)
+        transducer = compiled(model)
         for batch in batches:
             texts = pa.array([transducer.decode(ids or []) for ids in batch.column(1).to_pylist()], pa.string())
             yield pa.RecordBatch.from_arrays([batch.column(0), texts], names=["doc_id", "text"])

@@ -229,12 +229,25 @@ def test_pieces_decode_to_the_text(documents, rows, empty):
     assert piece_transducer.encode_documents(empty).count() == 0
 
 
-def test_pieces_take_the_cheapest_path():
-    transducer = piece_transducer.PieceTransducer(tokenizer_file("piece_bpe_32k.model"))
+def test_pieces_take_the_cheapest_open_path():
+    transducer = piece_transducer.compiled(tokenizer_file("piece_bpe_32k.model"))
     weight = {transducer.spelled[out[1]].decode(): out[0] for out in transducer.output if out}
 
-    def cheapest(text):
-        return min((weight[text[:k]] + (cheapest(text[k:]) if text[k:] else 0) for k in range(1, len(text) + 1) if text[:k] in weight), default=1e9)
+    def paths(text):
+        ends = [k for k in range(1, len(text) + 1) if text[:k] in weight]
+        return [[text[:k], *rest] for k in ends for rest in (paths(text[k:]) if text[k:] else [[]])]
 
     for text in (" the", " unhappily", " tokens,", " xqzt"):
-        assert sum(weight[transducer.spelled[i].decode()] for i in transducer.encode(text)) == pytest.approx(cheapest(text))
+        open_paths = [path for path in paths(text) if all(transducer.merged(a + b) == [a, b] for a, b in zip(path, path[1:]))]
+        cheapest = min(open_paths, key=lambda path: sum(weight[piece] for piece in path))
+        assert [transducer.spelled[i].decode() for i in transducer.encode(text)] == cheapest == transducer.merged(text)
+
+
+def test_pieces_are_those_of_the_library(spark, data_root):
+    import sentencepiece
+
+    library = sentencepiece.SentencePieceProcessor(model_file=tokenizer_file("piece_bpe_32k.model"))
+    documents = spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").where("text != ''")
+    texts = {r["doc_id"]: r["text"] for r in documents.collect()}
+    assert all(r["ids"] == library.encode(texts[r["doc_id"]]) for r in piece_transducer.encode_documents(documents).collect())
+
