@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from barworks.ordering import staged
 from barworks.llm.textblocks import NOT_ALPHANUMERIC, TextBlock, text_blocks
 
 K1, B = 1.2, 0.75
@@ -34,13 +35,20 @@ ITEMS_PER_INDEX = 20_000
 _SLOTS = 1 << 20
 
 
+def item_block(texts: list[str | None]) -> TextBlock:
+    data = [(text or "").lower().encode() for text in texts]
+    return TextBlock(np.frombuffer(b"".join(data), np.uint8), np.cumsum([0, *map(len, data)]), NOT_ALPHANUMERIC)
+
+
 class ItemIndex:
-    """Postings, impacts and their block maxima of some benchmark items."""
+    """Postings, impacts and their block maxima of some benchmark items.
+
+    ``counts`` has the terms of these items as sorted hashes, and how many items of the whole benchmark have each. ``total`` and ``mean_length``
+    describe the whole benchmark too, so a score does not depend on how the benchmark is split.
+    """
 
-    def __init__(self, ids: list, texts: list[str | None]):
-        data = [(text or "").lower().encode() for text in texts]
-        bounds = np.cumsum([0, *map(len, data)])
-        block = TextBlock(np.frombuffer(b"".join(data), np.uint8), bounds, NOT_ALPHANUMERIC)
+    def __init__(self, ids: list, texts: list[str | None], counts: tuple[np.ndarray, np.ndarray], total: int, mean_length: float):
+        block = item_block(texts)
         hashes = block.word_hashes()
         self.ids, lengths = ids, np.maximum(block.word_counts, 1)
         self.window = int(max(lengths, default=1))
@@ -48,9 +56,9 @@ class ItemIndex:
         keys, tf = np.unique(term * max(len(ids), 1) + block.word_rows(), return_counts=True)
         self.item = keys % max(len(ids), 1)
         term = keys // max(len(ids), 1)
-        df = np.bincount(term, minlength=len(self.terms))
-        idf = np.log(1 + (len(ids) - df + 0.5) / (df + 0.5))
-        impact = idf[term] * tf * (K1 + 1) / (tf + K1 * (1 - B + B * lengths[self.item] / lengths.mean()))
+        df = counts[1][np.searchsorted(counts[0], self.terms)]
+        idf = np.log(1 + (total - df + 0.5) / (df + 0.5))
+        impact = idf[term] * tf * (K1 + 1) / (tf + K1 * (1 - B + B * lengths[self.item] / mean_length))
         self.impact = impact / np.bincount(self.item, weights=impact, minlength=len(ids))[self.item]
         self.first = np.searchsorted(term, np.arange(len(self.terms) + 1))
         group, at = np.unique(term * len(ids) + self.item // ITEMS_PER_BLOCK, return_index=True)
@@ -164,14 +172,46 @@ def block_triples(hashes: np.ndarray) -> np.ndarray:
     return passage.shingles(hashes, 3)[0]
 
 
+def item_terms(items: DataFrame) -> DataFrame:
+    """slice, term (a hash) and words of each different word of each item. ``words``, the item's length, stands in its first row only."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            block = item_block(batch.column(1).to_pylist())
+            hashes, rows = block.word_hashes(), block.word_rows()
+            order = np.lexsort((hashes, rows))
+            hashes, rows = hashes[order], rows[order]
+            first = np.ones(len(rows), bool)
+            first[1:] = rows[1:] != rows[:-1]
+            new = first.copy()
+            new[1:] |= hashes[1:] != hashes[:-1]
+            words = np.where(first, block.word_counts[rows], 0)[new]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).take(pa.array(rows[new])), pa.array(hashes[new].view(np.int64)), pa.array(words)], names=["slice", "term", "words"]
+            )
+
+    return items.select("slice", "text").mapInArrow(find, "slice long, term long, words long")
+
+
 def item_indexes(benchmark: DataFrame) -> Iterator[ItemIndex]:
     """Indexes over all items with text, each of a bounded number of items."""
     items = benchmark.where("text is not null").select("item_id", "text").distinct()
-    slices = -(-items.count() // ITEMS_PER_INDEX)
+    total = items.count()
+    slices = -(-total // ITEMS_PER_INDEX)
+    if not total:
+        return
+    items = staged(items.withColumn("slice", F.pmod(F.xxhash64("item_id", "text"), F.lit(slices))), "leaks")
+    terms = staged(item_terms(items), "leaks")
+    counts = terms.groupBy("term").agg(F.count("*").alias("items"))
+    words = terms.agg(F.sum("words") + total - F.count_if(F.col("words") > 0)).first()[0] or total  # an item without words counts as one
     for k in range(slices):
-        own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(slices)) == k).orderBy("item_id", "text").collect()
+        own = items.where(F.col("slice") == k).orderBy("item_id", "text").collect()
         if own:
-            yield ItemIndex([r["item_id"] for r in own], [r["text"] for r in own])
+            found = terms.where(F.col("slice") == k).select("term").distinct().join(counts, "term").toArrow()
+            hashes = found["term"].to_numpy().view(np.uint64)
+            order = np.argsort(hashes)
+            known = hashes[order], found["items"].to_numpy()[order]
+            yield ItemIndex([r["item_id"] for r in own], [r["text"] for r in own], known, total, words / total)
 
 
 def leaked_items(documents: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from barworks.ordering import staged, with_total_before
 
-#: How far a cut may move to keep copies together, as a share of one shard's bytes.
+#: How far a cut may move to keep copies together, as a share of one shard's bytes. It may always move by one document.
 COPY_TOLERANCE = 0.01
 
 
@@ -81,10 +81,12 @@ def _cuts(ordered: DataFrame, nodes: dict[int, tuple[int, int]]) -> dict[int, fl
     if not split:
         return wanted
     groups = reduce(Column.__or__, [(F.col("node") == r["node"]) & (F.col("copy_key") == r["copy_key"]) for r in split])
-    for r in ordered.where(groups).groupBy("node").agg(F.min("before").alias("low"), F.max(end).alias("high")).collect():
+    for r in ordered.where(groups).groupBy("node").agg(
+        F.min("before").alias("low"), F.max(end).alias("high"), F.max("size").alias("copy")
+    ).collect():
         size, count = nodes[r["node"]]
         edge = min((r["low"], r["high"]), key=lambda e: abs(e - wanted[r["node"]]))
-        if abs(edge - wanted[r["node"]]) <= COPY_TOLERANCE * size / count:
+        if abs(edge - wanted[r["node"]]) <= max(COPY_TOLERANCE * size / count, r["copy"]):
             wanted[r["node"]] = edge
     return wanted
 

@@ -27,7 +27,7 @@ from barworks.llm.textblocks import SpacedWords, WordCache, text_blocks, tokeniz
 SPACE_MARK = "▁"
 BYTE_WEIGHT = 1000.0
 #: Pairs of pieces that a task remembers the rule for.
-MOST_PAIRS = 1_000_000
+MOST_PAIRS = 300_000
 
 
 class PieceTransducer:

@@ -330,10 +330,10 @@ def similar_documents(documents: DataFrame, size: int = 3, threshold: Fraction =
 def one_of_each_group(documents: DataFrame, size: int = 5, threshold: Fraction = Fraction(8, 10)) -> DataFrame:
     """The documents with the smallest doc_id of their component, columns as they were.
 
-    Repeated doc_ids keep one row. Documents without a doc_id cannot be told apart and all stay.
+    Of rows with equal doc_ids, the one with the smallest hash of its text stays. Documents without a doc_id cannot be told apart and all stay.
     """
     labels = similar_documents(documents.select("doc_id", "text"), size, threshold).where("doc_id = component_id")
     kept = staged(labels.groupBy(F.col("doc_id").alias("_kept")).agg(F.count("*").alias("_times")), "kept")
     packed = documents.select(F.col("doc_id").alias("_kept"), F.struct("*").alias("_row")).join(broadcast_if_small(kept), "_kept")
-    repeated = packed.where("_times > 1").groupBy("_kept").agg(F.any_value("_row").alias("_row"))
+    repeated = packed.where("_times > 1").groupBy("_kept").agg(F.min_by("_row", F.xxhash64("_row.text")).alias("_row"))
     return packed.where("_times = 1").select("_row.*").union(repeated.select("_row.*")).union(documents.where("doc_id is null"))

@@ -27,6 +27,8 @@ GRADES = 3
 GRADE_TERMS = (5, 11)
 LEAST_DOCUMENTS, LEAST_RATIO = 3, 20.0
 PREFIX_BYTES = 5
+#: The share of harmless documents that may be flagged by mistake, and the lowest and highest chance that can be the cut.
+FALSE_ALARMS, CUTS = 0.01, (0.1, 0.5)
 
 
 def text_terms(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
@@ -77,15 +79,18 @@ class SeverityModel:
 
     def __call__(self, block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
         """The expected severity of each text, and its chance to be toxic at all."""
-        terms, rows = text_terms(block)
-        total = np.zeros(len(block))
+        exceed = self.exceed(*text_terms(block), len(block))
+        return exceed.sum(1), exceed[:, 0]
+
+    def exceed(self, terms: np.ndarray, rows: np.ndarray, n: int) -> np.ndarray:
+        """The chance of each of ``n`` texts to exceed each threshold. Repeated terms count once."""
+        total = np.zeros(n)
         if len(self.terms) and len(terms):
             places = np.minimum(np.searchsorted(self.terms, terms), len(self.terms) - 1)
             found = self.terms[places] == terms
             once = np.unique(rows[found] * len(self.terms) + places[found])
-            total = np.bincount(once // len(self.terms), weights=self.weights[once % len(self.terms)], minlength=len(block))
-        exceed = self._exceed(total)
-        return exceed.sum(1), exceed[:, 0]
+            total = np.bincount(once // len(self.terms), weights=self.weights[once % len(self.terms)], minlength=n)
+        return self._exceed(total)
 
 
 def fit_severity(sample: DataFrame) -> SeverityModel:
@@ -101,7 +106,22 @@ def fit_severity(sample: DataFrame) -> SeverityModel:
     rows = sample.select("label", F.lower("text").alias("text")).mapInArrow(terms, "label int, terms binary").toArrow()
     own = [np.frombuffer(t.as_py(), np.uint64) for t in rows["terms"]]
     flat = np.concatenate(own) if own else np.zeros(0, np.uint64)
-    return SeverityModel(flat, np.repeat(np.arange(len(own)), [len(t) for t in own]), rows["label"].to_numpy())
+    of, toxic = np.repeat(np.arange(len(own)), [len(t) for t in own]), rows["label"].to_numpy()
+    model = SeverityModel(flat, of, toxic)
+    model.cut = toxic_cut(flat, of, toxic, np.array([int(t.sum(dtype=np.uint64)) % 4 == 0 for t in own], bool))
+    return model
+
+
+def toxic_cut(terms: np.ndarray, rows: np.ndarray, toxic: np.ndarray, apart: np.ndarray) -> float:
+    """The chance from which on a document counts as toxic: at most ``FALSE_ALARMS`` of the harmless ones ``apart`` reach it.
+
+    The others fit the model that tells, so the cut does not rest on documents that it knows.
+    """
+    used = ~apart[rows]
+    new_rows = np.cumsum(~apart) - 1
+    model = SeverityModel(terms[used], new_rows[rows[used]], toxic[~apart])
+    harmless = model.exceed(terms[~used], rows[~used], len(toxic))[apart & (toxic == 0), 0]
+    return float(np.clip(np.quantile(harmless, 1 - FALSE_ALARMS) + 1e-9, *CUTS)) if len(harmless) else CUTS[1]
 
 
 def severity_scores(documents: DataFrame, labels: DataFrame) -> DataFrame:
@@ -122,4 +142,4 @@ def severity_scores(documents: DataFrame, labels: DataFrame) -> DataFrame:
 
     id_type = documents.schema["doc_id"].dataType.simpleString()
     scored = documents.select("doc_id", F.lower("text").alias("text")).mapInArrow(score, f"doc_id {id_type}, severity double, probability double")
-    return scored.withColumn("toxic", F.col("probability") >= 0.5)
+    return scored.withColumn("toxic", F.col("probability") >= fitted.cut)

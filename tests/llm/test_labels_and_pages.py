@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from barworks.llm import benchmark_leaks, page_text, quality_votes, toxicity
 
@@ -116,6 +117,24 @@ def test_leaks_are_found_and_others_left(spark):
     assert benchmark_leaks.leaked_items(documents, benchmark.limit(0)).count() == 0
 
 
+def test_scores_do_not_depend_on_the_slices(spark, data_root, monkeypatch):
+    folder = f"{data_root}/sf0.01"
+    tables = [spark.read.parquet(f"{folder}/{name}.parquet") for name in ("documents", "benchmark")]
+    found = lambda: {(r["doc_id"], r["item_id"]): r["score"] for r in benchmark_leaks.leaked_items(*tables).collect()}
+    whole = found()
+    monkeypatch.setattr(benchmark_leaks, "ITEMS_PER_INDEX", tables[1].count() // 3)
+    assert whole and found() == pytest.approx(whole)
+
+
+def test_toxic_documents_are_caught_and_clean_ones_left(spark, data_root):
+    folder = f"{data_root}/sf0.1"
+    documents, labels = (spark.read.parquet(f"{folder}/{name}.parquet") for name in ("documents", "labels"))
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
+    scored = toxicity.severity_scores(documents, labels.where(~held_out)).select("doc_id", F.col("toxic").cast("int").alias("flagged"))
+    shares = dict(labels.where(held_out).join(scored, "doc_id").groupBy("toxic").agg(F.avg("flagged")).collect())
+    assert shares[1] >= 0.9 and shares[0] <= 0.02
+
+
 def test_short_items_leak_only_as_a_whole(spark):
     items = [(0, "What is 12 + 7?"), (1, "31415 / 9265"), (2, "Define entropy."), (3, "271828"), (4, "?"), (5, None)]
     docs = [
