@@ -29,7 +29,7 @@ from barworks.storage import run_folder
 #: The id that ends each document.
 END_ID = 2
 #: Pairs replaced at once, and how often a pair must occur to be replaced.
-PAIRS_PER_ROUND, LEAST_TIMES = 2048, 8
+PAIRS_PER_ROUND, LEAST_TIMES = 1024, 8
 
 SHARD_SCHEMA = (
     "part int, shard int, n_ids long, base int, doc_ids array<{id_type}>, places array<int>, rules binary, rule_lengths binary, symbols binary"
@@ -47,9 +47,9 @@ def compress(ids: np.ndarray, ends: np.ndarray, base: int) -> tuple[np.ndarray,
         inside = np.ones(len(symbols) - 1, bool)
         inside[places[places < len(symbols)] - 1] = False
         keys = symbols[:-1] << 32 | symbols[1:]
-        slots = (keys * -7046029254386353131 >> 48) & 0xFFFF
-        times = np.bincount(slots[inside], minlength=1 << 16)
-        often = max(LEAST_TIMES, int(np.partition(times, -PAIRS_PER_ROUND)[-PAIRS_PER_ROUND]))
+        slots = (keys * -7046029254386353131 >> 46) & 0x3FFFF
+        times = np.bincount(slots[inside], minlength=1 << 18)
+        often = np.sort(times[times >= LEAST_TIMES])[-PAIRS_PER_ROUND:][:1].max(initial=LEAST_TIMES)
         for limit in (often, LEAST_TIMES):  # pairs that share a slot may each be rarer than it
             near = np.flatnonzero(inside & (times[slots] >= limit))
             pairs, which, count = np.unique(keys[near], return_inverse=True, return_counts=True)
