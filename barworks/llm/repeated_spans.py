@@ -20,6 +20,7 @@ from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -48,9 +49,51 @@ def anchors(block: TextBlock, length: int) -> tuple[np.ndarray, np.ndarray, np.n
     return anchor[new], at[new], at[np.append(new[1:], len(at)) - 1]
 
 
-def anchor_table(texts: DataFrame, length: int) -> DataFrame:
-    """text_key, first, last (starts of the strings around an anchor), prefix and unit of every anchor."""
+#: 64-bit words of a key filter: 16 MB.
+FILTER_WORDS = 1 << 21
+
+
+def key_filter(keys: DataFrame, column: str) -> Broadcast:
+    """A bitmap of fixed size that has the bit of every 64-bit key. Other keys may share a bit, so exact joins follow it.
+
+    It keeps most rows without a partner from being written and shuffled. With very many keys it lets all pass.
+    """
+    word = F.shiftright(column, 6).bitwiseAND(F.lit(FILTER_WORDS - 1)).alias("word")
+    bit = F.expr(f"shiftleft(1L, cast(`{column}` & 63 as int))")
+    found = keys.groupBy(word).agg(F.bit_or(bit).alias("bits")).toArrow()
+    words = np.zeros(FILTER_WORDS, np.uint64)
+    words[found["word"].to_numpy()] = found["bits"].to_numpy().view(np.uint64)
+    return keys.sparkSession.sparkContext.broadcast(words)
+
+
+def may_hold(words: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Whether each unsigned 64-bit key may be one of a key filter."""
+    return (words[(keys >> np.uint64(6)).astype(np.int64) & (FILTER_WORDS - 1)] >> (keys & np.uint64(63)) & np.uint64(1)).astype(bool)
+
+
+def _prefixes(raw: bytes, anchor: np.ndarray, length: int) -> np.ndarray:
+    """The hash of the text behind each anchor."""
+    from xxhash import xxh3_64_intdigest as digest
+
     behind = length - length // 2
+    return np.fromiter((digest(raw[a : a + behind]) for a in anchor.tolist()), np.uint64, len(anchor))
+
+
+def repeated_prefixes(texts: DataFrame, length: int) -> DataFrame:
+    """The prefixes of all anchors that several anchors have."""
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for _, block in text_blocks(batch):
+                prefix = _prefixes(block.data.tobytes(), anchors(block, length)[0], length)
+                yield pa.RecordBatch.from_arrays([pa.array(prefix.view(np.int64))], names=["prefix"])
+
+    found = texts.select("text").mapInArrow(find, "prefix long")
+    return found.groupBy("prefix").agg(F.count("*").alias("n")).where("n > 1").select("prefix")
+
+
+def anchor_table(texts: DataFrame, length: int, wanted: Broadcast) -> DataFrame:
+    """text_key, first, last (starts of the strings around an anchor), prefix and unit of the anchors whose prefix passes a key filter."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from xxhash import xxh3_64_intdigest as digest
@@ -59,20 +102,25 @@ def anchor_table(texts: DataFrame, length: int) -> DataFrame:
             for part, block in text_blocks(batch):
                 anchor, first, last = anchors(block, length)
                 raw = block.data.tobytes()
-                prefix = [digest(raw[a : a + behind]) for a in anchor.tolist()]
-                unit = [digest(raw[a:b]) for a, b in zip(first.tolist(), (last + length).tolist())]
+                prefix = _prefixes(raw, anchor, length)
+                kept = may_hold(wanted.value, prefix)
+                first, last, prefix = first[kept], last[kept], prefix[kept]
+                unit = np.fromiter((digest(raw[a:b]) for a, b in zip(first.tolist(), (last + length).tolist())), np.uint64, len(first))
                 row = np.searchsorted(block.bounds, first, "right") - 1
                 yield pa.RecordBatch.from_arrays(
                     [part.column(0).take(pa.array(row)), pa.array(first - block.bounds[row], pa.int32()), pa.array(last - block.bounds[row], pa.int32()),
-                     *(pa.array(np.array(x, np.uint64).view(np.int64)) for x in (prefix, unit))],
+                     pa.array(prefix.view(np.int64)), pa.array(unit.view(np.int64))],
                     names=["text_key", "first", "last", "prefix", "unit"],
                 )
 
     return texts.mapInArrow(find, "text_key long, first int, last int, prefix long, unit long")
 
 
-def string_table(pieces: DataFrame, length: int) -> DataFrame:
-    """string (a hash), number and place of every string of ``length`` bytes in some numbered pieces of texts."""
+def string_table(pieces: DataFrame, length: int, wanted: Broadcast | None = None) -> DataFrame:
+    """string (a hash), number and place of every string of ``length`` bytes in some numbered pieces of texts.
+
+    With ``wanted``, a key filter, only strings that pass it.
+    """
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         from xxhash import xxh3_64_intdigest as digest
@@ -85,6 +133,9 @@ def string_table(pieces: DataFrame, length: int) -> DataFrame:
                 owner = np.repeat(np.arange(len(strings)), counts)
                 place = np.arange(len(owner)) - (np.cumsum(counts) - counts)[owner]
                 hashes = np.fromiter((x for own in strings for x in own), np.uint64, len(owner))
+                if wanted is not None:
+                    kept = may_hold(wanted.value, hashes)
+                    hashes, owner, place = hashes[kept], owner[kept], place[kept]
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(hashes.view(np.int64)), part.column(0).take(pa.array(owner)), pa.array(place, pa.int32())], names=["string", "number", "place"]
                 )
@@ -106,9 +157,9 @@ def _edge_spans(texts: DataFrame, units: DataFrame, length: int) -> DataFrame:
     pieces = staged(pieces.select("own.*").withColumn("number", F.monotonically_increasing_id()), "anchors")
 
     # other places of a unit that occurs several times are spans already, so one piece of each kind tells what repeats
-    strings = string_table(pieces, length)
-    again = strings.groupBy("string").agg(F.count("*").alias("n")).where("n > 1").select("string")
-    single = string_table(pieces.where("times = 1"), length)
+    strings = string_table(pieces, length).select("string")
+    again = staged(strings.groupBy("string").agg(F.count("*").alias("n")).where("n > 1").select("string"), "anchors")
+    single = string_table(pieces.where("times = 1"), length, key_filter(again, "string"))
     # all strings of a unit hold its anchor, so the repeated ones together cover one span
     found = single.join(again, "string").groupBy("number").agg(F.min("place").alias("low"), F.max("place").alias("high"))
     start = F.col("first") + F.col("low")
@@ -122,15 +173,15 @@ def broadcast_lists_if_few(rows: DataFrame, lists: str) -> DataFrame:
 
 
 def repeated_spans(documents: DataFrame, length: int) -> DataFrame:
-    """text_key (``xxhash64`` of a text) and spans (array of start and end bytes) of all texts with repeats. Spans may overlap.
+    """text_key (``xxhash64`` of a text) and spans (array of start and end bytes) of all texts with repeats, in order and apart.
 
     Joins with whole texts move none of them while the spans are few; beyond that, texts are shuffled.
     """
     texts = documents.where(F.octet_length("text") >= length).select(F.xxhash64("text").alias("text_key"), "text")
-    found = staged(anchor_table(texts, length), "anchors")
-    again = found.groupBy("prefix").agg(F.count("*").alias("n")).where("n > 1").select("prefix")
+    again = staged(repeated_prefixes(texts, length), "anchors")
+    found = staged(anchor_table(texts, length, key_filter(again, "prefix")), "anchors")
     # read back from files, since Spark only splits a frequent prefix among tasks if the join reads no aggregation
-    shared = staged(found.join(broadcast_if_small(staged(again, "anchors")), "prefix"), "anchors")
+    shared = staged(found.join(broadcast_if_small(again), "prefix"), "anchors")
     units = staged(
         shared.groupBy("prefix", "unit").agg(F.count("*").alias("times"), F.min(F.struct("text_key", "first", "last")).alias("one"))
         .select("prefix", "unit", "times", "one.*"), "anchors",
@@ -138,8 +189,20 @@ def repeated_spans(documents: DataFrame, length: int) -> DataFrame:
     whole = shared.join(units.where("times > 1").select("prefix", "unit"), ["prefix", "unit"])
     spans = whole.select("text_key", F.col("first").alias("start"), (F.col("last") + length).alias("end"))
     spans = spans.union(_edge_spans(texts, units, length))
-    spans = staged(spans.groupBy("text_key").agg(F.collect_set(F.struct("start", "end")).alias("spans")), "anchors")
-    return broadcast_lists_if_few(spans, "spans")
+    together = spans.groupBy("text_key").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    return broadcast_lists_if_few(staged(merged_spans(together), "anchors"), "spans")
+
+
+def merged_spans(found: DataFrame) -> DataFrame:
+    """``found`` with the overlapping and touching ``spans`` of each text joined."""
+
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
+        for batch in batches:
+            runs = [[{"start": a, "end": b} for a, b in merged(own)] for own in batch.column(1).to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(runs, kind)], names=["text_key", "spans"])
+
+    return found.mapInArrow(join, "text_key long, spans array<struct<start int, end int>>")
 
 
 def merged(spans: list[dict]) -> list[tuple[int, int]]:
