@@ -5,7 +5,7 @@ from __future__ import annotations
 import json
 import statistics
 from collections import defaultdict
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 from decimal import ROUND_HALF_UP, Decimal
 from itertools import groupby
 
@@ -58,6 +58,51 @@ def test_versions_follow_the_arrivals(spark, folder, offers):
     assert rows_of(study_jobs.bar_versions(spark, folder).collect()) == rows_of(expected)
 
 
+def average_signal(closes) -> str:
+    """The signal of the last of ``closes``, from averages rounded as decimals: to 8 places, then to 4."""
+    def mean(rows):
+        exact = Decimal(sum(rows)) / len(rows)
+        return exact.quantize(Decimal("1e-8"), ROUND_HALF_UP).quantize(Decimal("1e-4"), ROUND_HALF_UP)
+
+    short, long = mean(closes[-5:]), mean(closes[-20:])
+    return "BUY" if short > long else "SELL" if short < long else "HOLD"
+
+
+def expected_signals(found):
+    """Signals then and now of every bar, from all versions of its symbol that hold at either time."""
+    symbols = defaultdict(list)
+    for v in sorted(found, key=lambda v: v.date):
+        symbols[v.symbol].append(v)
+    for rows in symbols.values():
+        for first in (v for v in rows if v.version == 1):
+            at, past = first.valid_from, [v for v in rows if v.date <= first.date]
+            then = [v.close for v in past if v.valid_from <= at and (v.valid_to is None or v.valid_to > at)]
+            now = [v.close for v in past if v.valid_to is None]
+            yield first.symbol, first.date, at, then[-1], average_signal(then), now[-1], average_signal(now)
+
+
+def test_signals_as_known_ignore_later_responses(spark, folder):
+    found = study_jobs.bar_versions(spark, folder).collect()
+    got = study_jobs.signals_as_known(spark, folder)
+    assert got.columns == ["symbol", "date", "known_at", "close_then", "signal_then", "close_now", "signal_now"]
+    assert rows_of(got.collect()) == rows_of(expected_signals(found))
+
+
+def test_a_filled_gap_and_a_correction_change_only_the_signal_of_today(spark):
+    # Made-up arrivals: two days at once, then a gap between them and a new value for the first, and two values at one moment.
+    def offer(day, close, hour, seq, symbol="AAA"):
+        price = Decimal(close)
+        return (symbol, date(2024, 7, day), price, price, price, price, 10, datetime(2024, 7, 9, hour), seq)
+
+    rows = [offer(1, 10, 1, 1), offer(3, 12, 1, 1), offer(1, 20, 2, 2), offer(2, 30, 2, 2), offer(1, 5, 1, 3, "aaa"), offer(1, 6, 1, 4, "aaa")]
+    prices = ", ".join(f"{c} decimal(10,4)" for c in VALUES[:4])
+    made = versions.bar_versions(spark.createDataFrame(rows, f"symbol string, date date, {prices}, volume long, fetched_at timestamp, request_seq long"))
+    got = {(r.symbol, r.date.day): (r.close_then, r.close_now) for r in versions.signals_as_known(made).collect()}
+    assert got == {("AAA", 1): (10, 20), ("AAA", 2): (30, 30), ("AAA", 3): (12, 12), ("aaa", 1): (6, 6)}
+    assert rows_of(versions.signals_as_known(made).collect()) == rows_of(expected_signals(made.collect()))
+    assert versions.signals_as_known(made.limit(0)).count() == 0
+
+
 def test_restated_bars_are_corrected_once(spark, folder, offers, bars):
     newest = {}
     for r in offers:
@@ -206,7 +251,7 @@ def test_series_entries_keep_their_order_and_fields(spark):
 def test_estimated_symbols_are_near_the_exact_number(spark, data_root):
     folder = f"{data_root}/sf0.01"
     exact = tables.requests(spark, folder).select("symbol").distinct().count()
-    assert bar_jobs.approx_symbol_count(spark, folder).first()[0] == pytest.approx(exact, rel=0.1)
+    assert bar_jobs.approx_symbol_count(spark, folder).first()[0] == pytest.approx(exact, rel=0.05)
 
 
 def test_clean_bars_leave_a_quarantine(spark, data_root, monkeypatch):
