@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -10,6 +11,7 @@ from barworks.plans import analysis as analysis_plan
 from barworks.plans.store import BarStore
 from barworks.sources.tables import read_responses, scan_table, stream_responses
 from barworks.storage import run_folder
+from barworks.streaming import ingest as stream
 from barworks.streaming.ingest import StreamIngest, StreamTables
 from compare import rows_of
 
@@ -73,3 +75,28 @@ def test_stream_independent_of_batches_and_restarts(spark, data_root):
     single = StreamIngest(spark, single_store, StreamTables(single_dir))
     single.run(stream_responses(spark, f"{inbox}/*")).awaitTermination()
     assert rows_of(single_store.read().select(*BAR).collect()) == expected
+
+
+def test_a_replay_completes_a_snapshot_whose_replacement_was_stopped(spark, data_root, monkeypatch):
+    folder, work = f"{data_root}/sf0.001", run_folder(spark, "test-stopped")
+    responses = read_responses(spark, f"{folder}/quote_responses.parquet")
+    bar_store = BarStore.create(spark, f"{work}/store", scan_table(spark, f"{folder}/price_bars.parquet"))
+    job = StreamIngest(spark, bar_store, StreamTables(work), keep_analysis=True)
+    job.start_tables()
+    finish = stream.mark_finished
+
+    def finish_and_stop(session, step):
+        finish(session, step)
+        raise InterruptedError(step)
+
+    monkeypatch.setattr(stream, "mark_finished", finish_and_stop)
+    with pytest.raises(InterruptedError, match="snapshot"):
+        job.process(responses, 0)
+    monkeypatch.undo()
+    # An overwrite that stops has removed the old rows and written no new ones.
+    snapshot = spark.read.parquet(job.tables.snapshot).schema
+    spark.createDataFrame([], snapshot).write.mode("overwrite").parquet(job.tables.snapshot)
+    job.process(responses, 0)
+    analysis = indicators.analyze(bar_store.bars())
+    assert rows_of(spark.read.parquet(job.tables.snapshot).collect()) == rows_of(reports.latest_per_symbol(analysis).collect())
+    assert rows_of(bar_store.read().select(*BAR).collect()) == rows_of(_expected_store(spark, folder).collect())
