@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barworks.llm.components import components
+from barworks.llm.key_joins import join_keys
 from barworks.ordering import staged, with_total_before
 from barworks.llm.textblocks import TextBlock, mix, text_blocks
 
@@ -36,8 +37,8 @@ COORDINATES = 32
 LEAF_SHINGLES, LEAST_SET = 150_000, 300
 #: Distinct texts in the sample that tells common shingles, and how many of them must share one.
 SAMPLE_TEXTS, COMMON_TEXTS = 3000, 4
-#: Rows of three numbers at most that are broadcast to save a shuffle of all texts: 24 MB. Larger tables are joined by shuffle.
-BROADCAST_ROWS = 1_000_000
+#: Bits of signatures and of nodes that the search for clusters moves. Chance matches only make a cluster larger.
+SIGNATURE_BITS, SHORT_NODE_BITS = 48, 40
 
 
 def shingle_sets(block: TextBlock, size: int) -> Iterator[np.ndarray]:
@@ -138,26 +139,34 @@ def _node(shingles: np.ndarray) -> int | None:
 
 
 def set_nodes(documents: DataFrame, size: int) -> DataFrame:
-    """doc_id, text_key, n_shingles and node (equal for equal sets, null for empty ones) of each document."""
+    """doc_id, row_key (a hash of doc_id and text), n_shingles, node (equal for equal sets, null for empty ones) and counts by hash group."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part, block in text_blocks(batch):
                 sets = list(shingle_sets(block, size))
                 yield pa.RecordBatch.from_arrays(
-                    [part.column(0), part.column(1), pa.array([len(s) for s in sets], pa.int64()), pa.array(map(_node, sets), pa.int64())],
-                    names=["doc_id", "text_key", "n_shingles", "node"],
+                    [part.column(0), part.column(1), pa.array([len(s) for s in sets], pa.int64()), pa.array(map(_node, sets), pa.int64()),
+                     pa.array(list(group_counts(sets)), pa.list_(pa.int32()))],
+                    names=["doc_id", "row_key", "n_shingles", "node", "counts"],
                 )
 
     id_type = documents.schema["doc_id"].dataType.simpleString()
-    rows = documents.select("doc_id", F.xxhash64("text").alias("text_key"), "text")
-    return rows.mapInArrow(find, f"doc_id {id_type}, text_key long, n_shingles long, node long")
+    rows = documents.select("doc_id", F.xxhash64("doc_id", "text").alias("row_key"), "text")
+    return rows.mapInArrow(find, f"doc_id {id_type}, row_key long, n_shingles long, node long, counts array<int>")
+
+
+def group_counts(sets: list[np.ndarray]) -> np.ndarray:
+    """How many shingles of each set fall into each of ``COORDINATES`` hash groups."""
+    counts = [np.bincount((s >> np.uint64(40)) % np.uint64(COORDINATES), minlength=COORDINATES) for s in sets]
+    return np.array(counts, np.int32).reshape(-1, COORDINATES)
 
 
 def candidate_clusters(documents: DataFrame, size: int, threshold: Fraction) -> DataFrame:
-    """node and component: nodes that share a signature, directly or through others, share a cluster.
+    """node (its ``short_node``) and component: nodes that share a signature, directly or through others, share a cluster.
 
-    A task signs equal sets once, so copies do not pile up behind a signature.
+    A task signs equal sets once, so copies do not pile up behind a signature. Sets have hundreds of signatures, the bulk
+    of what the join moves, so both numbers are cut to the bits that tell them apart.
     """
     common = documents.sparkSession.sparkContext.broadcast(common_shingles(documents, size))
 
@@ -170,7 +179,8 @@ def candidate_clusters(documents: DataFrame, size: int, threshold: Fraction) ->
                 seen.update(new)
                 if new:
                     nodes = np.repeat(np.fromiter(new, np.int64), [len(s) for s in new.values()])
-                    flat = np.concatenate([*new.values()]).view(np.int64)
+                    flat = np.concatenate([*new.values()]).view(np.int64) & ((1 << SIGNATURE_BITS) - 1)
+                    nodes &= (1 << SHORT_NODE_BITS) - 1
                     yield pa.RecordBatch.from_arrays([pa.array(flat), pa.array(nodes)], names=["signature", "node"])
 
     rows = documents.select("text").mapInArrow(sign, "signature long, node long")
@@ -178,30 +188,16 @@ def candidate_clusters(documents: DataFrame, size: int, threshold: Fraction) ->
     return components(rows.select("node", F.first("node").over(shared).alias("first")).where("node != first"))
 
 
-def broadcast_if_small(rows: DataFrame) -> DataFrame:
-    """``rows``, a written table of a few numbers a row, to be broadcast if it has at most ``BROADCAST_ROWS``."""
-    return F.broadcast(rows) if rows.count() <= BROADCAST_ROWS else rows
+def short_node() -> Column:
+    """The part of a node by which candidate clusters know it."""
+    return F.col("node").bitwiseAND(F.lit((1 << SHORT_NODE_BITS) - 1))
 
 
-def cluster_sets(documents: DataFrame, found: DataFrame, clusters: DataFrame, size: int) -> DataFrame:
-    """cluster, node, n, counts (by hash group) and the packed shingle set of every node in a cluster."""
-    nodes = found.where("node is not null").groupBy("node").agg(F.any_value("text_key").alias("text_key"))
-    wanted = staged(nodes.join(clusters, "node").select("text_key", "node", F.col("component").alias("cluster")), "clusters")
-    texts = documents.select(F.xxhash64("text").alias("text_key"), "text").join(broadcast_if_small(wanted), "text_key")
-    rows = texts.groupBy("cluster", "node").agg(F.any_value("text").alias("text"))
-
-    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part, block in text_blocks(batch):
-                own = list(shingle_sets(block, size))
-                counts = [np.bincount((s >> np.uint64(40)) % np.uint64(COORDINATES), minlength=COORDINATES) for s in own]
-                yield pa.RecordBatch.from_arrays(
-                    [part.column(0), part.column(1), pa.array([len(s) for s in own], pa.int64()),
-                     pa.array([c.tolist() for c in counts], pa.list_(pa.int32())), pa.array([s.tobytes() for s in own], pa.binary())],
-                    names=["cluster", "node", "n", "counts", "shingles"],
-                )
-
-    return rows.mapInArrow(sets, "cluster long, node long, n long, counts array<int>, shingles binary")
+def cluster_nodes(found: DataFrame, clusters: DataFrame) -> DataFrame:
+    """cluster, node, row_key (of one document with that set), n and counts of every node in a cluster."""
+    nodes = found.where("node is not null").select(short_node().alias("short"), "node", "row_key", F.col("n_shingles").alias("n"), "counts")
+    met = nodes.join(clusters.select(F.col("node").alias("short"), F.col("component").alias("cluster")), "short")
+    return met.groupBy("cluster", "node").agg(F.min("row_key").alias("row_key"), F.any_value("n").alias("n"), F.any_value("counts").alias("counts"))
 
 
 def leaf_pairs(leaves: DataFrame, threshold: Fraction) -> DataFrame:
@@ -266,28 +262,34 @@ def _overlaps(shingles: np.ndarray, index: tuple[np.ndarray, np.ndarray], n: int
     return np.bincount(owners[hits], minlength=n)
 
 
-def similar_links(sets: DataFrame, threshold: Fraction) -> DataFrame:
-    """a and b: links that connect all similar nodes of each cluster."""
+def similar_links(documents: DataFrame, nodes: DataFrame, size: int, threshold: Fraction) -> DataFrame:
+    """a and b: links that connect all similar nodes of each cluster.
+
+    Leaves are formed and paired on sizes and counts alone. Then each text moves once to each of its pairs of
+    leaves, where its set is built anew: texts take less room than sets of hashes.
+    """
     weight = F.greatest("n", F.lit(LEAST_SET))
-    placed = with_total_before(sets, ["cluster"], ["n", "node"], weight, "before")
+    placed = with_total_before(nodes, ["cluster"], ["n", "node"], weight, "before")
     leaves = staged(placed.withColumn("leaf", F.floor(F.col("before") / LEAF_SHINGLES)).drop("before"), "leaves")
-    pairs = leaf_pairs(leaves, threshold)
-    columns = ["cluster", "leaf", "other", "second", "node", "counts", "shingles"]
+    pairs = staged(leaf_pairs(leaves, threshold), "leaves")
+    keys = ["cluster", "leaf", "other"]
+    columns = ["row_key", *keys, "second", "node"]
     first = leaves.join(pairs, ["cluster", "leaf"]).withColumn("second", F.lit(False))
     second = leaves.withColumnRenamed("leaf", "other").join(pairs.where("leaf != other"), ["cluster", "other"])
-    rows = first.select(columns).union(second.withColumn("second", F.lit(True)).select(columns))
-    keys = ["cluster", "leaf", "other"]
+    wanted = staged(first.select(columns).union(second.withColumn("second", F.lit(True)).select(columns)), "leaves")
+    texts = documents.select(F.xxhash64("doc_id", "text").alias("row_key"), "text")
+    rows = join_keys(texts, wanted, ["row_key"], entries=F.lit(2)).select(*keys, "second", "node", "text")
 
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in key_runs(batches, keys):
-            found = list(link_sets(
-                group["node"].to_numpy(), [np.frombuffer(s.as_py(), np.uint64) for s in group["shingles"]],
-                np.array(group["counts"].to_pylist()), group["second"].to_numpy(), threshold,
-            ))
+            sets = [s for batch in group.to_batches() for _, block in text_blocks(batch) for s in shingle_sets(block, size)]
+            found = list(link_sets(group["node"].to_numpy(), sets, group_counts(sets), group["second"].to_numpy(), threshold))
             if found:
                 yield pa.RecordBatch.from_arrays([pa.array(side, pa.int64()) for side in zip(*found)], names=["a", "b"])
 
-    return rows.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(links, "a long, b long")
+    # repeated rows have equal keys, and one of them is enough
+    once = rows.repartition(*keys).dropDuplicates([*keys, "second", "node"])
+    return once.sortWithinPartitions(*keys).mapInArrow(links, "a long, b long")
 
 
 def key_runs(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
@@ -317,8 +319,8 @@ def similar_documents(documents: DataFrame, size: int = 3, threshold: Fraction =
     repeated. A component whose doc_ids are all null has a null component_id.
     """
     found = staged(set_nodes(documents, size), "nodes")
-    sets = cluster_sets(documents, found, candidate_clusters(documents, size, threshold), size)
-    linked = components(similar_links(sets, threshold))
+    nodes = cluster_nodes(found, candidate_clusters(documents, size, threshold))
+    linked = components(similar_links(documents, nodes, size, threshold))
     rows = found.select("doc_id", "n_shingles", "node").join(linked, "node", "left")
     rows = rows.withColumn("component", F.coalesce("component", "node"))
     smallest = rows.where("component is not null").groupBy("component").agg(F.min("doc_id").alias("component_id"))
@@ -332,8 +334,11 @@ def one_of_each_group(documents: DataFrame, size: int = 5, threshold: Fraction =
 
     Of rows with equal doc_ids, the one with the smallest hash of its text stays. Documents without a doc_id cannot be told apart and all stay.
     """
-    labels = similar_documents(documents.select("doc_id", "text"), size, threshold).where("doc_id = component_id")
-    kept = staged(labels.groupBy(F.col("doc_id").alias("_kept")).agg(F.count("*").alias("_times")), "kept")
-    packed = documents.select(F.col("doc_id").alias("_kept"), F.struct("*").alias("_row")).join(broadcast_if_small(kept), "_kept")
-    repeated = packed.where("_times > 1").groupBy("_kept").agg(F.min_by("_row", F.xxhash64("_row.text")).alias("_row"))
-    return packed.where("_times = 1").select("_row.*").union(repeated.select("_row.*")).union(documents.where("doc_id is null"))
+    labels = similar_documents(documents.select("doc_id", "text"), size, threshold).where("doc_id is not null")
+    times = labels.groupBy(F.col("doc_id").alias("_id")).agg(F.count_if(F.col("doc_id") == F.col("component_id")).alias("_times"))
+    # most documents stay, so the others are listed
+    others = staged(times.where("_times != 1").select(F.xxhash64("_id").alias("_key"), "_id", "_times"), "kept")
+    packed = documents.select(F.xxhash64("doc_id").alias("_key"), F.col("doc_id").alias("_id"), F.struct("*").alias("_row"))
+    packed = join_keys(packed, others, ["_key", "_id"], "left")
+    repeated = packed.where("_times > 1").groupBy("_id").agg(F.min_by("_row", F.xxhash64("_row.text")).alias("_row"))
+    return packed.where("_times is null").select("_row.*").union(repeated.select("_row.*"))

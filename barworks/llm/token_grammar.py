@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barworks.ordering import staged, with_total_before
-from barworks.llm.shingle_join import broadcast_if_small
+from barworks.llm.key_joins import broadcast_if_small
 from barworks.llm.textblocks import WordCache, text_blocks, tokenizer_file
 from barworks.llm.vocabularies import word_encoder
 from barworks.storage import run_folder

@@ -8,14 +8,16 @@ import re
 import zlib
 from collections import Counter
 from fractions import Fraction
+from pathlib import Path
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from barworks.llm import kd_shards, piece_transducer, quality_rules, repeated_spans, shingle_join, token_grammar, vocabularies
+from barworks.llm import kd_shards, key_joins, piece_transducer, quality_rules, repeated_spans, shingle_join, token_grammar, vocabularies
 from barworks.llm.components import components
 from barworks.llm.textblocks import tokenizer_file
+from barworks.storage import work_root
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, _row string"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -184,6 +186,33 @@ def test_repeated_passage_of_51_short_words_goes(spark):
     assert all(kept[k] == rows[k][1] for k in (2, 3))
 
 
+def test_joins_by_shuffle_give_the_same_rows(documents, rows, monkeypatch):
+    ids = lambda kept: counted(kept, "doc_id", "text")
+    one_each, cut = ids(shingle_join.one_of_each_group(documents)), ids(repeated_spans.drop_repeats(documents))
+    report = repeated_spans.removal_report(documents, 40)
+    spans = counted(report, *report.columns)
+    monkeypatch.setattr(key_joins, "BROADCAST_ROWS", 0)
+    assert counted(shingle_join.similar_documents(documents), "doc_id", "n_shingles", "component_id") == plain_components(rows, 3, Fraction(9, 10))
+    assert ids(shingle_join.one_of_each_group(documents)) == one_each and ids(repeated_spans.drop_repeats(documents)) == cut
+    assert counted(repeated_spans.removal_report(documents, 40), *report.columns) == spans
+
+
+def test_similarity_join_writes_less_than_the_texts(spark):
+    rng = random.Random(8)
+    words = ["".join(rng.choices("abdeilmnorstu", k=6)) for _ in range(3000)]
+    texts = []
+    for _ in range(40):
+        own = rng.choices(words, k=2000)
+        texts += [" ".join([*own[:k], "changed", *own[k + 1 :]]) for k in range(0, 1000, 100)]
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    folder = Path(work_root(spark).removeprefix("file:"))
+    before = {p for p in folder.rglob("*.parquet")}
+    found = shingle_join.similar_documents(documents)
+    assert found.select("component_id").distinct().count() == 40
+    written = sum(p.stat().st_size for p in folder.rglob("*.parquet") if p not in before)
+    assert written < sum(map(len, texts)) / 2
+
+
 def test_token_files_give_back_the_ids(spark, documents, rows, empty):
     from tokenizers import Tokenizer
 
